@@ -70,7 +70,7 @@ def weekly_series(lines: DataFrame, anchor=None, length: int = 52) -> DataFrame:
     by_block = blocks.groupBy("customer_id").agg(F.map_from_entries(
         F.collect_list(F.struct("_block", "_q"))).alias("_m"))
     series = F.transform(F.sequence(F.lit(length - 1), F.lit(0), F.lit(-1)),
-                         lambda b: F.coalesce(F.element_at(F.col("_m"), b), F.lit(0.0)))
+                         lambda b: F.coalesce(F.try_element_at(F.col("_m"), b), F.lit(0.0)))
     return by_block.select("customer_id", series.alias("series"))
 
 

@@ -77,7 +77,7 @@ def ranking_metrics(served: DataFrame, lines: DataFrame, products: DataFrame, k:
                 F.min("rank").alias("_first")))
     ideal_terms = [1.0 / math.log2(i + 1) for i in range(1, k + 1)]
     cum = [sum(ideal_terms[:i]) for i in range(0, k + 1)]
-    ideal = F.element_at(F.array(*[F.lit(v) for v in cum]), (F.least(F.col("_bought"), F.lit(k)) + 1).cast("int"))
+    ideal = F.try_element_at(F.array(*[F.lit(v) for v in cum]), (F.least(F.col("_bought"), F.lit(k)) + 1).cast("int"))
     per_list = (heads.join(rel, ["customer_id", "served_on", "list_kind"], "left")
                 .join(n_bought, ["customer_id", "served_on", "list_kind"], "left")
                 .fillna({"_rel": 0, "_dcg": 0.0, "_bought": 0})
