@@ -9,10 +9,11 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions.frames import attach_scalars
+from basketflow.functions.scan import row_positions
 from basketflow.functions.text import blank_to_null, fold_accents, normalise_channel, strip_outer_space
 
 CONFORMED_COLUMNS = ["line_id", "order_id", "customer_id", "order_date", "order_ts", "channel",
@@ -179,15 +180,13 @@ def balanced_groups(customers: DataFrame, limit: int = 10000) -> DataFrame:
 
     Input: (customer_id, cohort) with one row per customer.  Positions come
     from a per-cohort running count computed over sorted ranges: Spark ranks
-    customer ids within each cohort by a global range partitioning, so no
-    cohort is ever gathered into one task.
+    customer ids within each cohort by a range partitioning, so no cohort is
+    ever gathered into one task.
     """
     cohort = F.coalesce(F.col("cohort"), F.lit("none"))
     base = customers.select("customer_id", cohort.alias("cohort"))
     sizes = base.groupBy("cohort").agg(F.count(F.lit(1)).alias("_n"))
-    # Position of each customer within its cohort: count of smaller ids in the
-    # same cohort, from a range-partitioned global sort (no single-task window).
-    ranked = _position_within(base, "cohort", "customer_id")
+    ranked = row_positions(base, ["customer_id"], ["cohort"], "_pos")
     g = F.ceil(F.col("_n") / F.lit(limit))
     q = F.floor(F.col("_n") / g)
     rem = F.col("_n") - q * g
@@ -201,25 +200,6 @@ def balanced_groups(customers: DataFrame, limit: int = 10000) -> DataFrame:
             .select("customer_id", "cohort", "group_name"))
 
 
-def _position_within(df: DataFrame, group_col: str, order_col: str) -> DataFrame:
-    """Zero-based position of each row within its group by ``order_col``.
-
-    Uses a global sort plus per-partition offsets instead of one window per
-    group, so a group of any size is spread over many tasks.
-    """
-    ordered = df.repartitionByRange(group_col, order_col).sortWithinPartitions(group_col, order_col)
-    with_local = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part", group_col).orderBy(order_col)) - 1)
-    counts = with_local.groupBy("_part", group_col).agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_cnt").over(
-            Window.partitionBy(group_col).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0))).select("_part", group_col, "_offset")
-    return (with_local.join(F.broadcast(offsets), ["_part", group_col])
-            .withColumn("_pos", F.col("_local") + F.col("_offset"))
-            .drop("_part", "_local", "_offset"))
-
-
 def high_water_mark(conformed: DataFrame, raw: DataFrame) -> DataFrame:
     """One row: latest conformed order date, latest load time over all raw rows, conformed line count."""
     a = conformed.agg(F.max("order_date").alias("mark_date"), F.count(F.lit(1)).alias("lines"))
