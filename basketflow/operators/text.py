@@ -199,15 +199,16 @@ def word_runs(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{Nd}_]{2,})"), 1)
 
 
+def _gram_at(tokens: Column, k: int):
+    return lambda i: F.array_join(F.slice(tokens, i, k), " ")
+
+
 def ngrams(tokens: Column, lo: int, hi: int) -> Column:
     """All n-grams for n in [lo, hi], joined by a space."""
     n = F.size(tokens)
-    parts = []
-    for k in range(lo, hi + 1):
-        grams = F.when(n >= k, F.transform(
-            F.sequence(F.lit(1), F.greatest(n - k + 1, F.lit(1))),
-            lambda i, k=k: F.array_join(F.slice(tokens, i, k), " "))).otherwise(F.array().cast("array<string>"))
-        parts.append(grams)
+    empty = F.array().cast("array<string>")
+    parts = [F.when(n >= k, F.transform(F.sequence(F.lit(1), F.greatest(n - k + 1, F.lit(1))), _gram_at(tokens, k)))
+             .otherwise(empty) for k in range(lo, hi + 1)]
     return F.flatten(F.array(*parts))
 
 
