@@ -150,12 +150,36 @@ def k_sweep(spark: SparkSession, data_dir: str, ks: range = range(2, 25), seed:
     return spark.createDataFrame(rows, "cohort string, k int, cost double, silhouette double")
 
 
+def with_principal_components(df: DataFrame, vec_col: str, out_col: str, k: int) -> DataFrame:
+    """Project standardised vectors on the top-k eigenvectors of their correlation matrix.
+
+    The correlation matrix is computed distributed and is d x d for d input
+    dimensions (a parameter, not data size); its eigendecomposition runs on
+    the driver and the projection is a literal expression on the executors.
+    """
+    import numpy as np
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.ml.stat import Correlation, Summarizer
+
+    corr = np.nan_to_num(Correlation.corr(df, vec_col).first()[0].toArray())
+    np.fill_diagonal(corr, 1.0)
+    _, vecs = np.linalg.eigh(corr)
+    top = vecs[:, ::-1][:, :k]
+    stats = df.select(Summarizer.mean(F.col(vec_col)).alias("m"), Summarizer.std(F.col(vec_col)).alias("s")).first()
+    means, sds = stats["m"].toArray(), stats["s"].toArray()
+    x = vector_to_array(F.col(vec_col))
+    z = [F.when(F.lit(float(sds[i])) == 0, F.lit(0.0)).otherwise((x[i] - float(means[i])) / float(sds[i]))
+         for i in range(len(means))]
+    comps = [sum(z[i] * float(top[i, j]) for i in range(len(means))) for j in range(top.shape[1])]
+    return df.withColumn(out_col, modelling.array_to_vector(F.array(*comps)))
+
+
 def tune_model(spark: SparkSession, data_dir: str, folds: int = 3, seed: int = 0) -> DataFrame:
     """Grid search of churn-model settings over stratified folds, with and without PCA."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.feature import PCA, StandardScaler
+    from pyspark.ml.feature import StandardScaler
     from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
     from basketflow.plans.churn import churn_training_set
     from basketflow.functions.hashing import keyed_md5
@@ -167,17 +191,13 @@ def tune_model(spark: SparkSession, data_dir: str, folds: int = 3, seed: int = 0
     ranked = row_positions(rows.withColumn("_h", keyed_md5("customer_id", seed)), ["_h", "customer_id"], ["label"])
     data = ranked.withColumn("fold", (F.col("_pos") % folds).cast("int")).drop("_h", "_pos").cache()
     results = []
+    data = with_principal_components(data, "raw", "pca", 8).cache()
     for use_pca in (False, True):
-        scaler = StandardScaler(inputCol="raw", outputCol="scaled", withMean=True, withStd=True)
-        stages = [scaler]
-        feat = "scaled"
-        if use_pca:
-            stages.append(PCA(k=8, inputCol="scaled", outputCol="pca"))
-            feat = "pca"
-        lr = LogisticRegression(featuresCol=feat, labelCol="label", maxIter=50)
-        stages.append(lr)
+        source = "pca" if use_pca else "raw"
+        scaler = StandardScaler(inputCol=source, outputCol="scaled", withMean=True, withStd=True)
+        lr = LogisticRegression(featuresCol="scaled", labelCol="label", maxIter=50)
         grid = ParamGridBuilder().addGrid(lr.regParam, [0.0, 0.01, 0.1]).build()
-        cv = CrossValidator(estimator=Pipeline(stages=stages), estimatorParamMaps=grid,
+        cv = CrossValidator(estimator=Pipeline(stages=[scaler, lr]), estimatorParamMaps=grid,
                             evaluator=BinaryClassificationEvaluator(labelCol="label"), foldCol="fold", parallelism=4)
         model = cv.fit(data)
         for params, metric in zip(grid, model.avgMetrics):
