@@ -33,7 +33,9 @@ def row_positions(df: DataFrame, order: Sequence[str], group: Sequence[str] = ()
     counts = parted.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(
         Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    out_df = (local.join(F.broadcast(offsets.select("_part", *keys, "_offset")), ["_part"] + keys)
+    # The offsets table has about one row per (range partition, group); AQE
+    # broadcasts it when it is small and shuffles it otherwise.
+    out_df = (local.join(offsets.select("_part", *keys, "_offset"), ["_part"] + keys)
               .withColumn(out, F.col("_local") + F.col("_offset"))
               .drop("_part", "_local", "_offset"))
     return out_df.drop("_grp") if "_grp" in out_df.columns else out_df
@@ -51,7 +53,7 @@ def last_before(df: DataFrame, group: Sequence[str], order: str, value: Column,
     spine = parted.select("_part", *keys).distinct().join(summary, ["_part"] + keys, "left")
     spine = spine.withColumn("_carry", F.last("_part_last", ignorenulls=True).over(
         Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-    return (local.join(F.broadcast(spine.select("_part", *keys, "_carry")), ["_part"] + keys, "left")
+    return (local.join(spine.select("_part", *keys, "_carry"), ["_part"] + keys, "left")
             .withColumn(out, F.coalesce("_local_last", "_carry"))
             .drop("_part", "_val", "_local_last", "_carry"))
 

@@ -34,9 +34,11 @@ def conform_orders(raw: DataFrame) -> DataFrame:
     Replayed copies of a line are identical, so any one of them is kept.
     Lines without a customer or a product are removed.
     """
+    # Copies of a line are identical, so dropping incomplete lines before the
+    # line-id shuffle is equivalent and keeps them out of the exchange.
     return (
-        raw.dropDuplicates(["line_id"])
-        .filter(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+        raw.filter(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+        .dropDuplicates(["line_id"])
         .select(
             "line_id", "order_id", "customer_id",
             F.to_date("order_ts").alias("order_date"),

@@ -167,7 +167,10 @@ def activity_periods(lines: DataFrame, lengths: list[int] | None = None) -> Data
     lengths = period_lengths(first, last) if lengths is None else lengths
     if not lengths:
         return lines.sparkSession.createDataFrame([], "customer_id long, g int, period int")
-    days = lines.select("customer_id", "order_date").distinct()
+    # One partitioning by customer serves every later step: the (customer, g, period)
+    # distinct and the per-(customer, g) windows need no further shuffle, and a
+    # customer's rows are bounded by its purchase days times the number of lengths.
+    days = lines.select("customer_id", "order_date").distinct().repartition("customer_id")
     back = F.datediff(F.lit(last), "order_date")
     return (days.withColumn("g", F.explode(F.array(*[F.lit(g) for g in lengths])))
             .select("customer_id", F.col("g").cast("int").alias("g"),
@@ -183,17 +186,30 @@ def period_counts(lines: DataFrame, lengths: list[int] | None = None) -> DataFra
     return lines.sparkSession.createDataFrame(rows, "g int, periods int")
 
 
-def _islands(activity: DataFrame) -> DataFrame:
-    w = Window.partitionBy("customer_id", "g").orderBy("period")
-    return (activity.withColumn("_isle", F.col("period") - F.row_number().over(w))
-            .groupBy("customer_id", "g", "_isle")
-            .agg(F.min("period").alias("newest"), F.count(F.lit(1)).cast("int").alias("length")))
+def _runs(activity: DataFrame) -> DataFrame:
+    """Per (customer, g): lengths of the islands of consecutive active periods, newest first.
+
+    One grouped aggregate over each (customer, g)'s sorted period list (at
+    most the number of periods long), so no window sort is needed and the
+    customer partitioning of the activity rows is reused.
+    """
+    per = activity.groupBy("customer_id", "g").agg(F.array_sort(F.collect_list("period")).alias("_p"))
+    init = F.struct(F.array().cast("array<int>").alias("lens"), F.lit(0).alias("cur"), F.lit(-2).alias("prev"))
+
+    def step(acc, x):
+        cont = x == acc["prev"] + 1
+        return F.struct(F.when(cont | (acc["cur"] == 0), acc["lens"]).otherwise(F.array_append(acc["lens"], acc["cur"]))
+                        .alias("lens"),
+                        F.when(cont, acc["cur"] + 1).otherwise(F.lit(1)).alias("cur"), x.alias("prev"))
+
+    lens = F.aggregate("_p", init, step, lambda acc: F.array_append(acc["lens"], acc["cur"]))
+    return per.select("customer_id", "g", lens.alias("lengths"), (F.try_element_at("_p", F.lit(1)) == 0).alias("at_zero"))
 
 
 def current_streak(activity: DataFrame) -> DataFrame:
     """Consecutive active periods from period 0 backwards, per (customer, g), when >= 1."""
-    return (_islands(activity).filter(F.col("newest") == 0)
-            .select("customer_id", "g", F.col("length").alias("streak")))
+    return (_runs(activity).filter("at_zero")
+            .select("customer_id", "g", F.col("lengths")[0].cast("int").alias("streak")))
 
 
 def streak_continuation(activity: DataFrame, counts: DataFrame) -> DataFrame:
@@ -203,17 +219,17 @@ def streak_continuation(activity: DataFrame, counts: DataFrame) -> DataFrame:
     0; every inactive period closes exactly one run, so zero-length runs are
     the inactive periods left over.
     """
-    isles = _islands(activity)
-    closed = isles.filter(F.col("newest") > 0)
-    hist = closed.groupBy("g", F.col("length").alias("L")).agg(F.count(F.lit(1)).alias("cnt"))
-    per_cust = (activity.groupBy("customer_id", "g").agg(F.count(F.lit(1)).alias("_active"))
-                .join(closed.groupBy("customer_id", "g").agg(F.count(F.lit(1)).alias("_closed")),
-                      ["customer_id", "g"], "left")
+    runs = _runs(activity)
+    closed = F.when(F.col("at_zero"), F.slice("lengths", 2, 1_000_000)).otherwise(F.col("lengths"))
+    per_cust = (runs.select("g", closed.alias("_closed"),
+                            F.aggregate("lengths", F.lit(0), lambda a, x: a + x).alias("_active"))
                 .join(F.broadcast(counts), "g")
-                .withColumn("_zero", F.col("periods") - F.col("_active") - F.coalesce("_closed", F.lit(0))))
+                .withColumn("_zero", F.col("periods") - F.col("_active") - F.size("_closed")))
+    # One row per (g, run length): closed islands plus the zero-length runs.
+    lens = per_cust.select("g", F.explode("_closed").alias("L")).groupBy("g", "L").agg(F.count(F.lit(1)).alias("cnt"))
     zeros = per_cust.groupBy("g").agg(F.sum("_zero").alias("cnt")).withColumn("L", F.lit(0))
-    allh = hist.unionByName(zeros.select("g", "L", "cnt")).groupBy("g", "L").agg(F.sum("cnt").alias("cnt")) \
-        .filter(F.col("cnt") > 0)
+    allh = (lens.unionByName(zeros.select("g", "L", "cnt")).groupBy("g", "L").agg(F.sum("cnt").alias("cnt"))
+            .filter(F.col("cnt") > 0))
     maxl = allh.groupBy("g").agg(F.max("L").alias("_max"))
     spine = maxl.select("g", F.explode(F.sequence(F.lit(0), F.col("_max"))).alias("k"))
     joined = spine.join(allh, "g")

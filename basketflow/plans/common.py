@@ -15,9 +15,18 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_lines")
 
 
-def conformed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical purchase lines of a data folder."""
-    return conform_orders(raw_lines(spark, data_dir))
+def conformed(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Canonical purchase lines of a data folder, optionally only those dated on or before ``as_of``.
+
+    The cut is applied to the raw timestamp before deduplication (replayed
+    copies are identical, so this is safe), which lets the Parquet scan skip
+    row groups instead of filtering after the line-id shuffle.
+    """
+    raw = raw_lines(spark, data_dir)
+    if as_of is not None:
+        next_day = F.date_add(F.lit(str(as_of)).cast("date"), 1).cast("timestamp_ntz")
+        raw = raw.filter(F.col("order_ts") < next_day)
+    return conform_orders(raw)
 
 
 def mains(spark: SparkSession, data_dir: str) -> DataFrame:

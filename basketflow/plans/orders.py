@@ -103,17 +103,17 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Recency, frequency and money per customer at ``as_of``."""
-    return features.rfm(conformed(spark, data_dir), as_of)
+    return features.rfm(conformed(spark, data_dir, as_of), as_of)
 
 
 def standard_scale(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Z-scored recency, frequency and money."""
-    return features.standard_scale(features.rfm(conformed(spark, data_dir), as_of))
+    return features.standard_scale(features.rfm(conformed(spark, data_dir, as_of), as_of))
 
 
 def purchase_gaps(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One row per customer purchase day with the gap since the previous one."""
-    return features.purchase_gaps(features.until(conformed(spark, data_dir), as_of))
+    return features.purchase_gaps(features.until(conformed(spark, data_dir, as_of), as_of))
 
 
 def gap_stats(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -128,7 +128,7 @@ def weekly_series(spark: SparkSession, data_dir: str, anchor=None, length: int =
 
 def correlation_matrix(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Pearson correlations among r, f, m, gap_mean and gap_sd."""
-    lines = conformed(spark, data_dir)
+    lines = conformed(spark, data_dir, as_of)
     both = features.rfm(lines, as_of).join(
         features.gap_stats(features.purchase_gaps(features.until(lines, as_of))), "customer_id")
     return features.correlation_matrix(both, ["r", "f", "m", "gap_mean", "gap_sd"])
