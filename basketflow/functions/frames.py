@@ -40,3 +40,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     above the limit AQE's skew-join splitting takes over.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and continue from the written copy.
+
+    Used instead of in-memory caching for intermediates that several steps
+    read: the copy survives executor loss, cuts the lineage, and does not
+    hold executor memory after the job.
+    """
+    from basketflow.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketflow.functions.frames import attach_scalars
+from basketflow.functions.frames import attach_scalars, materialise
 from basketflow.functions.hashing import keyed_md5
 from basketflow.functions.scan import exact_quantile_positions, last_before, row_positions
 
@@ -44,8 +44,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     one round.  Stops when no label changes.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.checkpoint()
-    labels = nodes.select(F.col("id"), F.col("id").alias("label")).checkpoint()
+    both = both.transform(materialise)
+    labels = nodes.select(F.col("id"), F.col("id").alias("label")).transform(materialise)
     for _ in range(max_rounds):
         via_edges = (both.join(labels.withColumnRenamed("id", "dst"), "dst")
                      .groupBy(F.col("src").alias("id")).agg(F.min("label").alias("_cand")))
@@ -53,7 +53,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
                    .select("id", F.least("label", F.coalesce("_cand", "label")).alias("label")))
         # Pointer jumping: adopt the label of your label.
         jumped = (updated.join(updated.select(F.col("id").alias("label"), F.col("label").alias("_l2")), "label", "left")
-                  .select("id", F.least("label", F.coalesce("_l2", "label")).alias("label"))).checkpoint()
+                  .select("id", F.least("label", F.coalesce("_l2", "label")).alias("label"))).transform(materialise)
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "id").filter(
             F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped
@@ -130,7 +130,7 @@ def nearest_rank_quantiles(df: DataFrame, value: str, probs: Sequence[float], gr
 
 def flag_outliers(lines: DataFrame) -> DataFrame:
     """Order totals with three-sigma and 1.5 x IQR outlier flags."""
-    totals = lines.groupBy("order_id").agg(F.sum("amount").alias("total")).cache()
+    totals = lines.groupBy("order_id").agg(F.sum("amount").alias("total")).transform(materialise)
     stats = totals.agg(F.avg("total").alias("_mu"), F.stddev_pop("total").alias("_sd"))
     quarts = linear_quantiles(totals, "total", [0.25, 0.75])
     scal = attach_scalars(stats, quarts)

@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketflow.functions.frames import attach_scalars
+from basketflow.functions.frames import attach_scalars, materialise
 from basketflow.functions.hashing import keyed_md5
 from basketflow.functions.scan import row_positions
 
@@ -142,7 +142,7 @@ def classification_report(scored: DataFrame, actual: str = "actual", predicted:
     per = per.withColumn("precision", prec).withColumn("recall", rec).withColumn(
         "f1", F.when(F.col("precision") + F.col("recall") == 0, 0.0)
         .otherwise(2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall"))))
-    per = per.select("class", "precision", "recall", "f1", F.col("support").cast("long")).cache()
+    per = per.select("class", "precision", "recall", "f1", F.col("support").cast("long")).transform(materialise)
     n = rows.agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("_a") == F.col("_p")).alias("_ok"))
     acc = n.select(F.lit("accuracy").alias("class"), *[(F.col("_ok") / F.col("_n")).alias(c)
                                                        for c in ("precision", "recall", "f1")],

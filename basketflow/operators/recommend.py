@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketflow.functions.frames import broadcast_if_small, top_n
+from basketflow.functions.frames import broadcast_if_small, materialise, top_n
 
 
 def favourite_items(matrix: DataFrame, k: int = 7) -> DataFrame:
@@ -105,7 +105,7 @@ def item_based_recommend(matrix: DataFrame, neighbours: DataFrame, n: int = 5, s
     seeded = favs.withColumn("_weight", F.count(F.lit(1)).over(w_le))
     # Neighbours are at most 2 x cap per catalog item; broadcasting them keeps a
     # popular seed item from concentrating the join in one task.
-    cands = (seeded.join(broadcast_if_small(neighbours.cache()), "item")
+    cands = (seeded.join(broadcast_if_small(neighbours.transform(materialise)), "item")
              .groupBy("customer_id", F.col("neighbour").alias("item"))
              .agg(F.sum("_weight").cast("double").alias("score"),
                   F.sum("customer_count").alias("_votes"), F.sum("neighbour_qty").alias("_nqty")))
@@ -124,7 +124,7 @@ def pair_scored_recommend(favourites: DataFrame, pairs: DataFrame, k: int = 7, n
     """Older rule: favourites give K - i + 1 points to pairs holding them; emit the other member."""
     favs = favourites.filter(F.col("rank") <= k).select(
         "customer_id", F.col("item").alias("_fav"), (F.lit(k) - F.col("rank") + 1).alias("_pts"))
-    keyed = broadcast_if_small(pairs.select("item_a", "item_b", "customer_count", "qty_a", "qty_b").cache())
+    keyed = broadcast_if_small(pairs.select("item_a", "item_b", "customer_count", "qty_a", "qty_b").transform(materialise))
     hits_a = favs.join(keyed, F.col("_fav") == F.col("item_a")).withColumn("_other", F.col("item_b"))
     hits_b = favs.join(keyed, F.col("_fav") == F.col("item_b")).withColumn("_other", F.col("item_a"))
     hits = hits_a.unionByName(hits_b)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketflow.functions.frames import materialise
+
 from basketflow.operators import features, modelling, segmentation
 from basketflow.plans.common import DEFAULT_AS_OF, conformed
 from basketflow.plans.segments import baskets as cohort_baskets
@@ -30,7 +32,7 @@ def rfm_clusters_frame(rfm: DataFrame, k: int = 8) -> tuple[DataFrame, DataFrame
 
 def rfm_clusters(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, k: int = 8) -> DataFrame:
     """Eight ordered recency, frequency and money bands per customer."""
-    rfm = features.rfm(conformed(spark, data_dir), as_of).cache()
+    rfm = features.rfm(conformed(spark, data_dir), as_of).transform(materialise)
     return rfm_clusters_frame(rfm, k)[0]
 
 
@@ -46,12 +48,12 @@ def category_clusters(spark: SparkSession, data_dir: str, k: int = 8, model_root
     """Customers clustered on min-max scaled category quantities; vocabulary, stats and centres saved."""
     lines = conformed(spark, data_dir)
     x = (lines.filter(F.col("category_id").isNotNull()).groupBy("customer_id", "category_id")
-         .agg(F.sum("quantity").alias("x"))).cache()
-    stats = features.minmax_stats(x, "category_id").cache()
+         .agg(F.sum("quantity").alias("x"))).transform(materialise)
+    stats = features.minmax_stats(x, "category_id").transform(materialise)
     scaled = features.minmax_scale(lines, stats)
     vocab = sorted(r["category_id"] for r in stats.select("category_id").collect())
     vecs = dense_vectors(scaled, "customer_id", "category_id", "scaled", vocab).withColumn(
-        "features", modelling.array_to_vector("vec")).cache()
+        "features", modelling.array_to_vector("vec")).transform(materialise)
     distinct = vecs.select("vec").distinct().count()
     kk = max(1, min(k, distinct))
     if kk == 1:
@@ -85,12 +87,12 @@ def segmentation_job(spark: SparkSession, data_dir: str, output_dir: str | None
     Cohorts are few and named by the members table, so one k-means is fitted
     per cohort (concurrently, each a distributed Spark job).
     """
-    bask = cohort_baskets(spark, data_dir).cache()
+    bask = cohort_baskets(spark, data_dir).transform(materialise)
     refunds = segmentation.refund_customers(bask)
     ks = {r["cohort"]: r["k"] for r in segmentation.choose_k(bask).collect()}
     vocab = sorted(r["item"] for r in bask.select("item").distinct().collect())
     live = bask.join(refunds.select("customer_id"), "customer_id", "left_anti")
-    vecs = _share_vectors(live, vocab).join(live.select("customer_id", "cohort").distinct(), "customer_id").cache()
+    vecs = _share_vectors(live, vocab).join(live.select("customer_id", "cohort").distinct(), "customer_id").transform(materialise)
 
     def run(cohort):
         return _fit_cohort(vecs.filter(F.col("cohort") == cohort), ks[cohort]).withColumn("cohort", F.lit(cohort))
@@ -102,7 +104,7 @@ def segmentation_job(spark: SparkSession, data_dir: str, output_dir: str | None
     assigned = spark.createDataFrame([], schema)
     for p in parts:
         assigned = assigned.unionByName(p)
-    assigned = assigned.cache()
+    assigned = assigned.transform(materialise)
     profile_rows = live.join(assigned, ["customer_id", "cohort"])
     labels = segmentation.label_profiles(profile_rows, ["cohort", "cluster"]).withColumnRenamed(
         "segment_type", "cluster_type").withColumnRenamed("segment_label", "cluster_label")
@@ -128,11 +130,11 @@ def segmentation_job(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def k_sweep(spark: SparkSession, data_dir: str, ks: range = range(2, 25), seed: int = 5) -> DataFrame:
     """Within-cluster squared error and silhouette for k = 2..24 in each cohort."""
-    bask = cohort_baskets(spark, data_dir).cache()
+    bask = cohort_baskets(spark, data_dir).transform(materialise)
     vocab = sorted(r["item"] for r in bask.select("item").distinct().collect())
     live = bask.join(segmentation.refund_customers(bask).select("customer_id"), "customer_id", "left_anti")
     vecs = (_share_vectors(live, vocab).join(live.select("customer_id", "cohort").distinct(), "customer_id")
-            .withColumn("features", modelling.array_to_vector("vec"))).cache()
+            .withColumn("features", modelling.array_to_vector("vec"))).transform(materialise)
     sizes = {r["cohort"]: r["n"] for r in vecs.groupBy("cohort").agg(F.count(F.lit(1)).alias("n")).collect()}
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="prediction")
 
@@ -189,9 +191,9 @@ def tune_model(spark: SparkSession, data_dir: str, folds: int = 3, seed: int = 0
             .select("customer_id", F.col("churn").cast("double").alias("label"),
                     modelling.array_to_vector("series").alias("raw")))
     ranked = row_positions(rows.withColumn("_h", keyed_md5("customer_id", seed)), ["_h", "customer_id"], ["label"])
-    data = ranked.withColumn("fold", (F.col("_pos") % folds).cast("int")).drop("_h", "_pos").cache()
+    data = ranked.withColumn("fold", (F.col("_pos") % folds).cast("int")).drop("_h", "_pos").transform(materialise)
     results = []
-    data = with_principal_components(data, "raw", "pca", 8).cache()
+    data = with_principal_components(data, "raw", "pca", 8).transform(materialise)
     for use_pca in (False, True):
         source = "pca" if use_pca else "raw"
         scaler = StandardScaler(inputCol=source, outputCol="scaled", withMean=True, withStd=True)

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.functions.frames import top_n
+from basketflow.functions.frames import materialise, top_n
 from basketflow.operators import features, forecast, modelling
 from basketflow.plans.common import DEFAULT_AS_OF
 from basketflow.plans.orders import cleaned_lines
@@ -72,24 +72,24 @@ def _category_cluster(day1: DataFrame, k: int = 8, stats=None, model=None, vocab
 
 
 def _repeat_rows(lines: DataFrame, centres=None):
-    samples = forecast.backward_samples(lines, horizon=HORIZON, bucket=BUCKET).checkpoint()
-    centres = fit_centres(samples, [("r", True), ("f", False), ("m", False)]).checkpoint() if centres is None else centres
+    samples = forecast.backward_samples(lines, horizon=HORIZON, bucket=BUCKET).transform(materialise)
+    centres = fit_centres(samples, [("r", True), ("f", False), ("m", False)]).transform(materialise) if centres is None else centres
     rows = assign_centres(samples, centres, ["r", "f", "m"]).withColumn("label", F.col("class").cast("double"))
-    return rows.checkpoint(), centres
+    return rows.transform(materialise), centres
 
 
 def _first_rows(lines: DataFrame):
-    samples = forecast.first_purchase_samples(lines, horizon=HORIZON, bucket=BUCKET).checkpoint()
-    centres = fit_centres(samples.withColumnRenamed("first_amount", "m"), [("r", True), ("m", False)]).checkpoint()
+    samples = forecast.first_purchase_samples(lines, horizon=HORIZON, bucket=BUCKET).transform(materialise)
+    centres = fit_centres(samples.withColumnRenamed("first_amount", "m"), [("r", True), ("m", False)]).transform(materialise)
     cat, stats, model, vocab = _category_cluster(first_day_categories(lines))
     rows = (assign_centres(samples.withColumnRenamed("first_amount", "m"), centres, ["r", "m"])
             .join(cat, "customer_id", "left").fillna({"cat_cluster": -1})
             .withColumn("label", F.col("class").cast("double")))
-    return rows.checkpoint(), centres, (stats, model, vocab)
+    return rows.transform(materialise), centres, (stats, model, vocab)
 
 
 def _evaluate(rows: DataFrame, cols: list[str], algorithm: str, seed: int):
-    split = modelling.stratified_holdout(rows, "customer_id", "class", 0.2, seed, "_test").cache()
+    split = modelling.stratified_holdout(rows, "customer_id", "class", 0.2, seed, "_test").transform(materialise)
     train = split.filter("_test = 0")
     model = modelling.fit_model(train, cols, "label", algorithm, multiclass=True, scale=False)
     scored = (model.transform(split.filter("_test = 1"))
@@ -108,7 +108,7 @@ def next_purchase_train_job(spark: SparkSession, data_dir: str, model_root: str
     Returns per model and predicted class the held-out samples, hits within
     the tolerance and accuracy; these accuracies are stored with the models.
     """
-    lines = cleaned_lines(spark, data_dir).checkpoint()
+    lines = cleaned_lines(spark, data_dir).transform(materialise)
     rep_rows, rep_centres = _repeat_rows(lines)
     _, rep_scored = _evaluate(rep_rows, REPEAT_FEATURES, algorithm, seed)
     rep_acc = class_accuracy(rep_scored).withColumn("model", F.lit("repeat"))
@@ -135,7 +135,7 @@ def next_purchase_forecast_job(spark: SparkSession, data_dir: str, as_of=DEFAULT
                                version: str | None = None, output_dir: str | None = None) -> DataFrame:
     """Forecast day and date window of each eligible customer's next purchase, merged with streaks."""
     from pyspark.ml.clustering import KMeansModel
-    lines = cleaned_lines(spark, data_dir).checkpoint()
+    lines = cleaned_lines(spark, data_dir).transform(materialise)
     if model_root is None:
         model_root = shared_dir(spark, f"next-purchase-{uuid.uuid4().hex[:8]}")
         version = next_purchase_train_job(spark, data_dir, model_root).first()["version"]
@@ -168,7 +168,7 @@ def next_purchase_forecast_job(spark: SparkSession, data_dir: str, as_of=DEFAULT
                   .withColumn("day", forecast.decode_forecast(F.col("predicted"), F.col("r"), BUCKET))
                   .select("customer_id", "day", (F.col("day") - TOLERANCE).alias("from_day"),
                           (F.col("day") + TOLERANCE).alias("to_day"), "accuracy", "cus_type"))
-    activity = forecast.activity_periods(lines).cache()
+    activity = forecast.activity_periods(lines).transform(materialise)
     streak = forecast.streak_forecast(forecast.current_streak(activity),
                                       forecast.streak_continuation(activity, forecast.period_counts(lines)), TOLERANCE)
     streak_rows = streak.select("customer_id", F.col("forecast_day").alias("_s_day"), F.col("from_day").alias("_s_from"),
@@ -196,7 +196,7 @@ def next_purchase_forecast_job(spark: SparkSession, data_dir: str, as_of=DEFAULT
 
 def tolerance_accuracy(spark: SparkSession, data_dir: str, algorithm: str = "forest", seed: int = 0) -> DataFrame:
     """Share of held-out repeat-model forecasts within 14 days of the true return, per predicted class."""
-    rows, _ = _repeat_rows(cleaned_lines(spark, data_dir).checkpoint())
+    rows, _ = _repeat_rows(cleaned_lines(spark, data_dir).transform(materialise))
     _, scored = _evaluate(rows, REPEAT_FEATURES, algorithm, seed)
     return class_accuracy(scored)
 
@@ -208,7 +208,7 @@ def pseudo_label(spark: SparkSession, data_dir: str, min_f1: float = 0.55, algor
     Returns per class the held-out F1 before, whether it was kept, the
     pseudo-labelled rows added and the held-out tolerance accuracy after.
     """
-    lines = cleaned_lines(spark, data_dir).checkpoint()
+    lines = cleaned_lines(spark, data_dir).transform(materialise)
     rows, centres = _repeat_rows(lines)
     model, scored = _evaluate(rows, REPEAT_FEATURES, algorithm, seed)
     report = modelling.classification_report(scored.select(F.col("class").alias("actual"), "predicted"))
@@ -224,7 +224,7 @@ def pseudo_label(spark: SparkSession, data_dir: str, min_f1: float = 0.55, algor
     labelled = model.transform(unl).withColumn("class", F.col("prediction").cast("int"))
     added = labelled.filter(F.col("class").isin(kept) if kept else F.lit(False)) \
         .withColumn("label", F.col("class").cast("double")).select("customer_id", *REPEAT_FEATURES, "label", "class")
-    split = modelling.stratified_holdout(rows, "customer_id", "class", 0.2, seed, "_test").cache()
+    split = modelling.stratified_holdout(rows, "customer_id", "class", 0.2, seed, "_test").transform(materialise)
     train = split.filter("_test = 0").select("customer_id", *REPEAT_FEATURES, "label", "class").unionByName(added)
     refit = modelling.fit_model(train, REPEAT_FEATURES, "label", algorithm, multiclass=True, scale=False)
     after = class_accuracy(refit.transform(split.filter("_test = 1")).withColumn(

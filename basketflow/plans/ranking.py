@@ -10,7 +10,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.functions.frames import attach_scalars, top_n
+from basketflow.functions.frames import attach_scalars, materialise, top_n
 from basketflow.functions.scan import row_positions
 from basketflow.operators.recommend import latest_lists
 from basketflow.plans.common import conformed, table
@@ -34,7 +34,7 @@ def interactions(lines: DataFrame, days: int = 180) -> DataFrame:
 def interaction_export_job(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                            days: int = 180) -> DataFrame:
     """Write interactions and the tagged catalog as headed CSV under one folder, read back and check counts."""
-    inter = interactions(conformed(spark, data_dir), days).cache()
+    inter = interactions(conformed(spark, data_dir), days).transform(materialise)
     catalog = item_tags(spark, data_dir)
     folder = output_dir or shared_dir(spark, f"interaction-export-{uuid.uuid4().hex[:8]}")
     inter.write.mode("overwrite").option("header", True).csv(os.path.join(folder, "interactions"))
@@ -57,9 +57,9 @@ def _index(ids: DataFrame, col: str, out: str) -> DataFrame:
 def fit_ranking(inter: DataFrame, seed: int = 7, rank: int = 16, max_iter: int = 10):
     """ALS with implicit preferences on positive summed quantities; returns (model, user index, item index)."""
     totals = (inter.groupBy("user_id", "item_id").agg(F.sum("quantity").alias("q"))
-              .filter(F.col("q") > 0)).cache()
-    users = _index(totals, "user_id", "u").cache()
-    items = _index(totals, "item_id", "i").cache()
+              .filter(F.col("q") > 0)).transform(materialise)
+    users = _index(totals, "user_id", "u").transform(materialise)
+    items = _index(totals, "item_id", "i").transform(materialise)
     data = totals.join(users, "user_id").join(items, "item_id")
     als = ALS(userCol="u", itemCol="i", ratingCol="q", implicitPrefs=True, rank=rank, maxIter=max_iter,
               regParam=0.1, alpha=1.0, seed=seed, coldStartStrategy="drop", nonnegative=False)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketflow.functions.frames import top_n
+from basketflow.functions.frames import materialise, top_n
 from basketflow.functions.hashing import keyed_md5
 from basketflow.operators import features, recommend
 from basketflow.operators.cooccurrence import cooccurrence
@@ -72,7 +72,7 @@ def customer_vectors(scaled: DataFrame) -> DataFrame:
 
 def nearest_customers(spark: SparkSession, data_dir: str, k: int = 70) -> DataFrame:
     """The k nearest other customers by Euclidean distance of density-scaled item vectors."""
-    vecs = customer_vectors(features.density_scale(_matrix(spark, data_dir))).cache()
+    vecs = customer_vectors(features.density_scale(_matrix(spark, data_dir))).transform(materialise)
     pairs = knn_join(vecs, vecs, k)
     return pairs.select(F.col("query_id").alias("customer_id"), "rank",
                         F.col("ref_id").alias("neighbour_id"), "distance")
@@ -81,7 +81,7 @@ def nearest_customers(spark: SparkSession, data_dir: str, k: int = 70) -> DataFr
 def user_based_recommend(spark: SparkSession, data_dir: str, n: int = 5, k: int = 70) -> DataFrame:
     """Items most bought by nearest neighbours, minus the customer's favourites."""
     matrix = _matrix(spark, data_dir)
-    vecs = customer_vectors(features.density_scale(matrix)).cache()
+    vecs = customer_vectors(features.density_scale(matrix)).transform(materialise)
     near = knn_join(vecs, vecs, k).select(F.col("query_id").alias("customer_id"), "rank",
                                           F.col("ref_id").alias("neighbour_id"))
     return recommend.user_based_recommend(matrix, near, recommend.favourite_items(matrix, 7), n, k)
@@ -116,12 +116,12 @@ def _wide(ranked: DataFrame, prefix: str, n: int, value: str = "product_id") ->
 def recommendation_table(lines: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
     """One row per customer with favourites: favourite, item-based and user-based product ids."""
     main = lines.filter(F.col("is_main") == 1)
-    matrix = features.customer_item_matrix(main).cache()
+    matrix = features.customer_item_matrix(main).transform(materialise)
     favs = recommend.favourite_items(matrix, 7)
     sizes = recommend.favourite_size(main)
     pairs = recommend.similar_item_pairs(features.item_shares(matrix))
     ib = recommend.item_based_recommend(matrix, recommend.item_neighbours(pairs), n)
-    vecs = customer_vectors(features.density_scale(matrix)).cache()
+    vecs = customer_vectors(features.density_scale(matrix)).transform(materialise)
     near = knn_join(vecs, vecs, 70).select(F.col("query_id").alias("customer_id"), "rank",
                                            F.col("ref_id").alias("neighbour_id"))
     ub = recommend.user_based_recommend(matrix, near, favs, n, 70)
@@ -167,7 +167,7 @@ def related_items(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:
     """Products most often bought by the same customers, by cosine of buyer sets."""
     buyers = (conformed(spark, data_dir).groupBy("customer_id", "product_id")
               .agg(F.sum("quantity").alias("_q")).filter(F.col("_q") > 0)
-              .select("customer_id", "product_id")).cache()
+              .select("customer_id", "product_id")).transform(materialise)
     sizes = buyers.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
     shared = cooccurrence(buyers, "customer_id", "product_id")
     both = (shared.select(F.col("item_a").alias("product_id"), F.col("item_b").alias("related_id"), "shared")
@@ -183,7 +183,7 @@ def related_items(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:
 
 def lookalike_customers(spark: SparkSession, data_dir: str, target: str = "champions", k: int = 1000) -> DataFrame:
     """Non-members of a target cohort closest in purchase taste to it (top k)."""
-    vecs = customer_vectors(features.density_scale(_matrix(spark, data_dir))).cache()
+    vecs = customer_vectors(features.density_scale(_matrix(spark, data_dir))).transform(materialise)
     seeds_ids = (table(spark, data_dir, "members").filter(F.col("cohort") == target)
                  .select(F.col("member_id").alias("id")))
     seeds = vecs.join(seeds_ids, "id", "left_semi")
@@ -259,7 +259,7 @@ def neighbour_vote_recommend(spark: SparkSession, data_dir: str, k: int = 10, n:
     served = recommend.latest_lists(table(spark, data_dir, "served_recs").filter(F.col("list_kind") == "user_based"))
     protos = sample_prototypes(spark, data_dir, target).join(served.select("customer_id").distinct(),
                                                            "customer_id", "left_semi")
-    vecs = sparse_vectors(matrix.select("customer_id", "item", F.col("quantity").alias("value"))).cache()
+    vecs = sparse_vectors(matrix.select("customer_id", "item", F.col("quantity").alias("value"))).transform(materialise)
     proto_vecs = vecs.join(protos.select(F.col("customer_id").alias("id")), "id", "left_semi")
     near = knn_join(vecs, proto_vecs, k, exclude_self=False)
     exact = near.filter((F.col("rank") == 1) & (F.col("distance") == 0)).select("query_id")

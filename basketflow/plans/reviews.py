@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketflow.functions.frames import materialise
+
 from basketflow.operators import report, reviews, text
 from basketflow.plans.common import table
 from basketflow.sources.sinks import publish_table
@@ -144,9 +146,9 @@ def weak_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """TF-IDF weights of 1- to 5-word terms over the clean review texts."""
-    docs = clean_reviews(spark, data_dir).select("review_key", "text").cache()
+    docs = clean_reviews(spark, data_dir).select("review_key", "text").transform(materialise)
     stop = text.lexicon_set(_lexicon(spark, data_dir), "stop")
-    vocab = text.tfidf_fit(docs, "review_key", stop).cache()
+    vocab = text.tfidf_fit(docs, "review_key", stop).transform(materialise)
     if output_dir:
         publish_table(vocab, os.path.join(output_dir, "tfidf_vocabulary"))
     return text.tfidf_transform(docs, "review_key", vocab, stop)

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketflow.functions.frames import attach_scalars, top_n
+from basketflow.functions.frames import attach_scalars, materialise, top_n
 from basketflow.operators import modelling, report, sentiment, text
 from basketflow.plans.common import table
 from basketflow.plans.customers import single_labels
@@ -40,11 +40,11 @@ def labelled_reviews(spark: SparkSession, data_dir: str, lex: sentiment.Lexicon)
 def train_sentiment(spark: SparkSession, data_dir: str, seed: int = 0):
     """Fit the negativity model; return (model, vocabulary, held-out report, lexicon)."""
     lex = _lex(spark, data_dir)
-    rows = labelled_reviews(spark, data_dir, lex).checkpoint()
-    split = modelling.stratified_holdout(rows, "review_key", "label", 0.2, seed, "_test").cache()
+    rows = labelled_reviews(spark, data_dir, lex).transform(materialise)
+    split = modelling.stratified_holdout(rows, "review_key", "label", 0.2, seed, "_test").transform(materialise)
     train = split.filter("_test = 0")
-    vocab = text.tfidf_fit(train.select("review_key", "text"), "review_key", lex.stop).checkpoint()
-    feats = sentiment.feature_rows(split, "review_key", vocab, lex).cache()
+    vocab = text.tfidf_fit(train.select("review_key", "text"), "review_key", lex.stop).transform(materialise)
+    feats = sentiment.feature_rows(split, "review_key", vocab, lex).transform(materialise)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
     model = lr.fit(feats.filter("_test = 0").withColumn("label", F.col("label").cast("double")))
     held = sentiment.negativity(model, feats.filter("_test = 1"))
@@ -83,7 +83,7 @@ def score_reviews(model, vocab: DataFrame, lex: sentiment.Lexicon, docs: DataFra
 def scored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean review scored by a model fitted on the same data."""
     model, vocab, _, lex = train_sentiment(spark, data_dir)
-    return score_reviews(model, vocab, lex, clean_reviews(spark, data_dir)).checkpoint()
+    return score_reviews(model, vocab, lex, clean_reviews(spark, data_dir)).transform(materialise)
 
 
 def sentiment_scoring_job(spark: SparkSession, data_dir: str, run_date: str = "2025-01-01",
@@ -154,7 +154,7 @@ def fit_topics(corpus: DataFrame, max_topics: int = 30, min_size: int = 40, seed
     centres with radius).
     """
     spark = corpus.sparkSession
-    data = corpus.withColumn("features", array_to_vector(F.col("vec").cast("array<double>"))).cache()
+    data = corpus.withColumn("features", array_to_vector(F.col("vec").cast("array<double>"))).transform(materialise)
     n = data.count()
     k = max(1, min(max_topics, n // max(min_size, 1)))
     if k < 2:
@@ -206,7 +206,7 @@ def topic_train_job(spark: SparkSession, data_dir: str, model_root: str | None =
     """Fit topics on negative reviews, name them by keywords, map to curated groups and save."""
     corpus = topic_corpus(spark, data_dir)
     assigned, centres = fit_topics(corpus)
-    assigned = assigned.checkpoint()
+    assigned = assigned.transform(materialise)
     stop = text.lexicon_set(table(spark, data_dir, "lexicon"), "stop")
     kw = topic_keywords_top(topic_keywords_frame(assigned, stop))
     kw_lists = kw.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("rank", "keyword"))).alias("_k")) \
@@ -242,9 +242,9 @@ def assign_topics(corpus: DataFrame, centres: DataFrame, groups: DataFrame) -> D
 
 
 def _trained_topics(spark, data_dir):
-    corpus = topic_corpus(spark, data_dir).checkpoint()
+    corpus = topic_corpus(spark, data_dir).transform(materialise)
     _, centres = fit_topics(corpus)
-    return corpus, centres.checkpoint()
+    return corpus, centres.transform(materialise)
 
 
 def topic_assign_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -279,7 +279,7 @@ def topic_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     Topics number at most 30, so the per-term topic pairs are bounded.
     """
     stop = text.lexicon_set(table(spark, data_dir, "lexicon"), "stop")
-    w = topic_keywords_frame(_assigned_corpus(spark, data_dir), stop).filter(F.col("topic") != -1).cache()
+    w = topic_keywords_frame(_assigned_corpus(spark, data_dir), stop).filter(F.col("topic") != -1).transform(materialise)
     norms = w.groupBy("topic").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("_n"))
     a = w.select(F.col("topic").alias("topic_a"), "term", F.col("weight").alias("_wa"))
     b = w.select(F.col("topic").alias("topic_b"), "term", F.col("weight").alias("_wb"))
@@ -307,7 +307,7 @@ def topic_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_report_job(spark: SparkSession, data_dir: str, start: str = "2021-01", run_date: str = "2025-01-01",
                        output_dir: str | None = None) -> DataFrame:
     """Per app, platform and complete month: reviews, mean rating, negative reviews and sentiment index."""
-    reviews = clean_reviews(spark, data_dir).cache()
+    reviews = clean_reviews(spark, data_dir).transform(materialise)
     end = run_date[:7]
     scores = scored_reviews(spark, data_dir)
     ratings = report.monthly_ratings(reviews, start, end)
@@ -344,7 +344,7 @@ def labelled_text_classifier_job(spark: SparkSession, data_dir: str, seed: int =
         "features", array_to_vector(F.col("vec").cast("array<double>")))
     labels = single_labels(table(spark, data_dir, "review_labels"))
     rows = vecs.join(labels, "review_id")
-    split = modelling.stratified_holdout(rows, "review_id", "label", 0.2, seed, "_test").cache()
+    split = modelling.stratified_holdout(rows, "review_id", "label", 0.2, seed, "_test").transform(materialise)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100)
     model = lr.fit(split.filter("_test = 0").withColumn("label", F.col("label").cast("double")))
     test = model.transform(split.filter("_test = 1"))

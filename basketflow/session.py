@@ -40,26 +40,22 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a local one only if none is configured.
+    """Return the checkpoint folder, setting a local one only if the session names none.
 
-    Clusters name a shared folder in ``spark.checkpoint.dir``; that setting is
-    always respected.  Only when it is unset (local runs, tests) is a fresh
+    Clusters name a shared folder in ``spark.checkpoint.dir``; that setting
+    is always used.  Only when it is unset (local runs, tests) is a fresh
     scratch folder created.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
         return current
-    local = tempfile.mkdtemp(prefix="basketflow-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    named = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    sc.setCheckpointDir(named or tempfile.mkdtemp(prefix="basketflow-ckpt-"))
+    return sc.getCheckpointDir()
 
 
 def shared_dir(spark: SparkSession, name: str) -> str:
     """A sub-folder of the shared checkpoint folder, for tables written to cut lineage."""
     base = ensure_checkpoint_dir(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
     return os.path.join(base.rstrip("/"), name)

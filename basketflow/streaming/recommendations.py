@@ -8,6 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketflow.functions.frames import materialise
+
 from basketflow.operators import cleaning, features, recommend
 from basketflow.session import shared_dir
 from basketflow.sources.tables import ORDER_LINES
@@ -16,7 +18,7 @@ from basketflow.streaming.common import file_stream, path_exists, write_batch
 
 def item_based_over(lines_raw: DataFrame, n: int = 5) -> DataFrame:
     main = cleaning.main_lines(cleaning.conform_orders(lines_raw))
-    matrix = features.customer_item_matrix(main).cache()
+    matrix = features.customer_item_matrix(main).transform(materialise)
     pairs = recommend.similar_item_pairs(features.item_shares(matrix))
     return recommend.item_based_recommend(matrix, recommend.item_neighbours(pairs), n)
 
