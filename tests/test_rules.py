@@ -101,6 +101,7 @@ def test_streak_runs(spark):
 
 
 def test_slang_correction(spark):
+    # Made-up review text for the test.
     df = spark.createDataFrame([("r1", "Thank u, app v2!")], "review_id string, content string")
     slang = {"u": "you", "thank you": "thanks"}
     out = text.correct_slang(df, "content", slang).first()["text"]
@@ -114,12 +115,14 @@ def test_weak_label_votes(spark):
 
 
 def test_contractions_apply_longest_first(spark):
+    # Made-up review text for the test.
     df = spark.createDataFrame([("can’t won't",)], "t string")
     rules = {"n't": " not", "can't": "cannot", "won't": "will not"}
     assert df.select(text.expand_contractions(F.col("t"), rules)).first()[0] == "cannot will not"
 
 
 def test_clean_tokens_keep_negations(spark):
+    # Made-up review text for the test.
     df = spark.createDataFrame([("Không ngon!! 2 ly, a 🙂 not good",)], "t string")
     toks = df.select(text.clean_tokens(F.col("t"), ["không", "not", "a"], ["không"])).first()[0]
     assert toks == ["không", "ngon", "ly", "good"]
