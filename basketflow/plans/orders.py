@@ -139,3 +139,16 @@ def customer_holdout(spark: SparkSession, data_dir: str, fraction: float = 0.10,
     customers = conformed(spark, data_dir).select("customer_id").distinct()
     return customers.select("customer_id",
                             (keyed_fraction("customer_id", seed) < fraction).cast("int").alias("holdout"))
+
+
+def store_day_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, orders, customers and lines per store, day and channel (a NULL store is its own group).
+
+    Stores are skewed; the distinct counts are planned by Spark as a two-step
+    aggregate over (store, day, channel, id), which spreads a busy store's
+    rows before they are counted.
+    """
+    lines = conformed(spark, data_dir)
+    return lines.groupBy("store_id", "order_date", "channel").agg(
+        F.sum("amount").alias("revenue"), F.countDistinct("order_id").alias("orders"),
+        F.countDistinct("customer_id").alias("customers"), F.count(F.lit(1)).alias("lines"))
