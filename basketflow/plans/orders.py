@@ -16,7 +16,7 @@ def conform_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_orders_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows dropped per reason while conforming the raw lines."""
+    """Rows dropped per reason while conforming the raw lines: replayed copies, no customer, no product."""
     return cleaning.conform_report(raw_lines(spark, data_dir))
 
 
