@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.frames import materialise, top_n
 from basketflow.functions.hashing import keyed_md5
+from basketflow.functions.scan import row_positions
 from basketflow.operators import features, recommend
 from basketflow.operators.cooccurrence import cooccurrence
 from basketflow.operators.neighbours import knn_join, sparse_vectors
@@ -240,10 +241,12 @@ def sample_prototypes(spark: SparkSession, data_dir: str, target: int = 80000, s
     if n_customers <= target:
         return top_n(strata, ["customer_id"], [F.col("stratum")], 1, "_r").select("customer_id", "stratum")
     step = n_customers // target
-    sized = strata.withColumn("_s", F.count(F.lit(1)).over(Window.partitionBy("stratum")))
-    picked = (sized.withColumn("_h", keyed_md5("customer_id", seed))
-              .withColumn("_pos", F.row_number().over(Window.partitionBy("stratum").orderBy("_h", "customer_id")))
-              .filter(F.col("_pos") <= F.floor(F.col("_s") / step)))
+    sizes = strata.groupBy("stratum").agg(F.count(F.lit(1)).alias("_s"))
+    # Positions within a stratum come from a range-partitioned scan, so a stratum
+    # holding a large share of customers is still spread over many tasks.
+    ranked = row_positions(strata.withColumn("_h", keyed_md5("customer_id", seed)), ["_h", "customer_id"],
+                           ["stratum"], "_pos")
+    picked = ranked.join(sizes, "stratum").filter(F.col("_pos") < F.floor(F.col("_s") / step))
     return top_n(picked, ["customer_id"], [F.col("stratum")], 1, "_r").select("customer_id", "stratum")
 
 

@@ -91,3 +91,20 @@ def test_balanced_groups_split_large_cohorts(spark):
         sizes[g] = sizes.get(g, 0) + 1
     assert sizes == {"loyal_1": 9, "loyal_2": 8, "loyal_3": 8, "none": 3}
     assert out[1] == "loyal_1" and out[25] == "loyal_3"
+
+
+def test_sample_prototypes_per_stratum_counts(spark, sf_dir):
+    from basketflow.operators import features
+    from basketflow.plans.common import mains
+    from basketflow.plans.recommend import sample_prototypes
+    target = 100
+    out = sample_prototypes(spark, sf_dir, target=target)
+    matrix = features.customer_item_matrix(mains(spark, sf_dir))
+    n = matrix.select("customer_id").distinct().count()
+    best = matrix.withColumn("_b", F.max("quantity").over(Window.partitionBy("customer_id")))
+    sizes = {r.item: r["count"] for r in best.filter(F.col("quantity") == F.col("_b")).groupBy("item").count().collect()}
+    step = n // target
+    got = {r.stratum: r["count"] for r in out.groupBy("stratum").count().collect()}
+    assert out.select("customer_id").distinct().count() == out.count()
+    assert all(got[s] <= sizes[s] // step for s in got)
+    assert sum(got.values()) <= sum(s // step for s in sizes.values())
