@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions.frames import attach_scalars
-from basketflow.operators.recommend import latest_lists
 
 
 def hit_rate_at_n(served: DataFrame, lines: DataFrame, max_n: int = 19) -> DataFrame:
@@ -95,5 +94,3 @@ def ranking_metrics(served: DataFrame, lines: DataFrame, products: DataFrame, k:
             .select("list_kind", "lists", "precision_at_5", "ndcg_at_5", "mrr",
                     (F.coalesce(F.col("_served"), F.lit(0)) / F.col("_catalog")).alias("coverage")))
 
-
-__all__ = ["hit_rate_at_n", "ranking_metrics", "latest_lists"]
