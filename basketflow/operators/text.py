@@ -23,25 +23,38 @@ def _check(n: int, kind: str) -> None:
         raise ValueError(f"lexicon kind {kind!r} has {n} terms; too many to inline")
 
 
-def lexicon_set(lexicon: DataFrame, kind: str) -> list[str]:
-    rows = lexicon.filter(F.col("kind") == kind).select("term").distinct().collect()
-    _check(len(rows), kind)
-    return sorted(r.term for r in rows)
+def collect_lexicon(lexicon: DataFrame) -> list:
+    """The lexicon's rows, read once; refuses tables too large to inline as rules."""
+    rows = lexicon.limit(MAX_INLINE_TERMS + 1).collect()
+    _check(len(rows), "lexicon")
+    return rows
 
 
-def lexicon_map(lexicon: DataFrame, kind: str) -> dict[str, str]:
+def _rows(lexicon) -> list:
+    return collect_lexicon(lexicon) if isinstance(lexicon, DataFrame) else lexicon
+
+
+def lexicon_set(lexicon, kind: str) -> list[str]:
+    """Distinct terms of one kind, sorted."""
+    return sorted({r.term for r in _rows(lexicon) if r.kind == kind and r.term is not None})
+
+
+def lexicon_map(lexicon, kind: str) -> dict[str, str]:
     """term -> replacement, the smallest replacement when a term repeats."""
-    rows = (lexicon.filter((F.col("kind") == kind) & F.col("replacement").isNotNull())
-            .groupBy("term").agg(F.min("replacement").alias("r")).collect())
-    _check(len(rows), kind)
-    return {r.term: r.r for r in rows}
+    out: dict[str, str] = {}
+    for r in _rows(lexicon):
+        if r.kind == kind and r.term is not None and r.replacement is not None:
+            out[r.term] = min(out.get(r.term, r.replacement), r.replacement)
+    return out
 
 
-def lexicon_weights(lexicon: DataFrame, kind: str) -> dict[str, float]:
-    rows = (lexicon.filter((F.col("kind") == kind) & F.col("weight").isNotNull())
-            .groupBy("term").agg(F.min("weight").alias("w")).collect())
-    _check(len(rows), kind)
-    return {r.term: float(r.w) for r in rows}
+def lexicon_weights(lexicon, kind: str) -> dict[str, float]:
+    """term -> weight, the smallest weight when a term repeats."""
+    out: dict[str, float] = {}
+    for r in _rows(lexicon):
+        if r.kind == kind and r.term is not None and r.weight is not None:
+            out[r.term] = min(out.get(r.term, float(r.weight)), float(r.weight))
+    return out
 
 
 def map_literal(d: dict, value_type: str = "string") -> Column:

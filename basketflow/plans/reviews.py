@@ -56,7 +56,8 @@ def drop_spam_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lexicon(spark, data_dir):
-    return table(spark, data_dir, "lexicon")
+    """The lexicon rows, read once per query (a small fixed table)."""
+    return text.collect_lexicon(table(spark, data_dir, "lexicon"))
 
 
 def _android_text(spark, data_dir) -> DataFrame:
