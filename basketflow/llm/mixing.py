@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 OTHER = "other"
 # Topics by what a text holds; the first that matches counts.
 TOPICS = [
-    ("legal", r"(?i)\b(licen[sc]ed?|copyright|rights reserved)\b"),
-    ("contact", r"[\w.+-]+@[\w-]+\.\w+|\+?\d[\d ()-]{8,}\d"),
+    ("legal", r"[Ll]icen[sc]e|[Cc]opyright|[Rr]ights reserved"),
+    ("contact", r"@[\w-]+\.\w|\d[\d ()-]{8,}\d"),
 ]
 
 
@@ -48,7 +48,10 @@ def rake(tokens: np.ndarray, targets: list[np.ndarray], size: float, rounds: int
 
 
 def words_in(text: Column) -> Column:
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    """Blanks and line breaks plus one: the words of ordinary text, without a pattern search."""
+    text = F.coalesce(text, F.lit(""))
+    plain = F.replace(F.replace(text, F.lit(" ")), F.lit("\n"))
+    return F.when(text == "", 0).otherwise(1 + F.octet_length(text) - F.octet_length(plain)).cast("long")
 
 
 def tempered_targets(docs: DataFrame, columns: list[str], power: float = 0.7, least_share: float = 0.01) -> dict[str, dict[str, float]]:
