@@ -6,7 +6,8 @@ between sets save work without losing a link:
 - Equal sets are one class, compared once.
 - Shingles are ordered rare first. Sets that link share one of their first
   shingles, so only these enter the inverted lists. All members of a list are
-  compared by way of one leader.
+  compared by way of one leader, first by their sizes and a few parity bits,
+  which skip most sets before any whole set moves.
 - In a leader's family, a set is stored as its difference from the leader. The
   overlap of two members follows from their differences, whose lists are sorted
   by set size and entered at the first size that can link.
@@ -83,13 +84,25 @@ def _signed(tokens: np.ndarray) -> np.ndarray:
     return tokens.view(np.int64)
 
 
+def parity_bits(tokens: np.ndarray) -> bytes:
+    """One bit for each slot of a small table: whether an odd number of the set's values fall into it.
+
+    Two such tables differ in at most as many bits as the sets differ in values.
+    The table has at least half as many bits as the set has values, so unrelated
+    sets differ in far more bits than linked ones may.
+    """
+    slots = max(64, 1 << (len(tokens) // 2).bit_length())
+    odd = np.bincount(((tokens >> np.uint64(40)) & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").tobytes()
+
+
 def _indexed(shingle: int, percent: int, levels: np.ndarray):
     """Per document: set size, two hashes of the set, and the first shingles in rare-first order."""
     mask = np.uint64((1 << SKETCH_BITS) - 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, one, two, first = [], [], [], []
+            size, one, two, first, parity = [], [], [], [], []
             for tokens in shingle_sets(batch.column("text"), shingle):
                 n = len(tokens)
                 size.append(n)
@@ -98,16 +111,45 @@ def _indexed(shingle: int, percent: int, levels: np.ndarray):
                 keep = n + (-percent * n // 100) + 1 if n else 0
                 order = np.argsort(levels[(tokens & mask).astype(np.int64)], kind="stable")[:keep]
                 first.append(_signed(tokens[order]))
+                parity.append(parity_bits(tokens))
             lengths = np.cumsum([0, *map(len, first)])
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "doc_key": batch.column("doc_key"),
                 "n_shingles": pa.array(size, pa.int64()), "set_one": pa.array(one, pa.int64()),
-                "set_two": pa.array(two, pa.int64()),
+                "set_two": pa.array(two, pa.int64()), "parity": pa.array(parity, pa.binary()),
                 "first": pa.ListArray.from_arrays(pa.array(lengths, pa.int32()),
                                                   pa.array(np.concatenate([*first, np.zeros(0, np.int64)])))})
     return run
 
 
+def possible_links(sizes: np.ndarray, parities: list[bytes], percent: int) -> np.ndarray:
+    """Which sets may be linked to another one, by their sizes and parity bits; linked sets are never left out."""
+    width = min(map(len, parities)) // 8
+    bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(p, np.uint64).reshape(-1, width), axis=0) for p in parities])
+    possible = np.zeros(len(sizes), bool)
+    for i in range(len(sizes) - 1):
+        both = sizes[i] + sizes[i + 1:]
+        least_apart = np.maximum(np.bitwise_count(bits[i + 1:] ^ bits[i]).sum(1, dtype=np.int64), np.abs(sizes[i] - sizes[i + 1:]))
+        near = 100 * (both - least_apart) >= percent * (both + least_apart)
+        possible[i + 1:] |= near
+        possible[i] |= near.any()
+    return possible
+
+
+def _possible(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: list[tuple] = []
+        for group in sorted_groups(batches, ["leader", "part"]):
+            if group.num_rows > 1:
+                flags = possible_links(group.column("n_shingles").to_numpy(), group.column("parity").to_pylist(), percent)
+                if flags.any():
+                    leader, part = group.column("leader")[0].as_py(), group.column("part")[0].as_py()
+                    kept += [(leader, part, i) for i in group.column("set_id").to_numpy()[flags].tolist()]
+        leader, part, set_id = list(zip(*kept, strict=True)) or [[], [], []]
+        yield pa.record_batch({"leader": pa.array(leader, pa.int64()), "part": pa.array(part, pa.int64()), "set_id": pa.array(set_id, pa.int64())})
+    return run
+
+
 def _family_rows(shingle: int):
     """The shingle set of each wanted document, once for every family block that it is in."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,7 +243,7 @@ def _grouped(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     docs = docs.select("doc_id", "text").withColumn("doc_key", F.xxhash64("doc_id", "text"))
     levels = frequency_levels(docs, shingle)
     rows = stored(docs.mapInArrow(_indexed(shingle, percent, levels),
-                                  "doc_id long, doc_key long, n_shingles long, set_one long, set_two long, first array<long>")
+                                  "doc_id long, doc_key long, n_shingles long, set_one long, set_two long, parity binary, first array<long>")
                   .withColumn("row", F.monotonically_increasing_id()))
     classes = stored(rows.filter("n_shingles > 0").groupBy("set_one", "set_two")
                      .agg(F.min(F.struct("row", "doc_key")).alias("of"), F.min("doc_id").alias("least_id"))
@@ -250,7 +292,7 @@ def drop_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Da
 
 
 def _families(rows: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Per class that shares a first shingle with another: the family blocks in which it is compared.
+    """Per class that may be linked to another: the family blocks in which it is compared.
 
     A family larger than a block is compared block by block, in every pair of
     blocks, so no task holds more than two blocks.
@@ -269,5 +311,9 @@ def _families(rows: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
                          lambda other: F.least(block, other) * F.col("blocks") + F.greatest(block, other))
     placed = (pairs.join(sizes, "leader", "left")
               .withColumn("part", F.explode(F.when(F.col("blocks") > 1, others).otherwise(F.array(F.lit(0).cast("long"))))))
-    return (placed.groupBy("set_id").agg(F.collect_list(F.struct("leader", "part")).alias("places"))
+    measured = (placed.select("leader", "part", "set_id")
+                .join(rows.select(F.col("row").alias("set_id"), "n_shingles", "parity"), "set_id"))
+    possible = (measured.repartition("leader", "part").sortWithinPartitions("leader", "part")
+                .mapInArrow(_possible(percent), "leader long, part long, set_id long"))
+    return (possible.groupBy("set_id").agg(F.collect_list(F.struct("leader", "part")).alias("places"))
             .join(classes.select("set_id", "set_one", "doc_key"), "set_id"))

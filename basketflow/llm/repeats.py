@@ -112,7 +112,7 @@ def repeated_windows(text: np.ndarray, length: int) -> np.ndarray:
         key = (key << np.uint64(8)) | padded[i:i + size]
     depth = 8
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ordered = key[order]
         group = np.cumsum(np.append(False, ordered[1:] != ordered[:-1]))
         if depth >= length or group[-1] == size - 1:
