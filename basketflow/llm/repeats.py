@@ -122,21 +122,23 @@ def repeated_windows(text: np.ndarray, length: int) -> np.ndarray:
         key = rank * (size + 2)
         key[:size - depth] += rank[depth:]
         depth *= 2
-    row_of = np.empty(size + 1, np.int64)
-    row_of[order] = np.arange(size)
-    row_of[size] = 0
+    row_of = np.zeros(size + 1, np.int32)
+    row_of[order] = np.arange(size, dtype=np.int32)
     following = row_of[order + 1]  # where each suffix goes without its first byte
     bordered = np.append(True, text[order[1:]] != text[order[:-1]])
-    open_rows = np.flatnonzero(~bordered)
+    before = np.empty(size, np.int32)
+    open_rows = np.flatnonzero(~bordered).astype(np.int32)
     low = np.minimum(following[open_rows - 1], following[open_rows])
     high = np.maximum(following[open_rows - 1], following[open_rows])
     for _ in range(length - 1):
-        before = np.cumsum(bordered, dtype=np.int32)
-        found = before[high] > before[low]
-        if not found.any():
+        np.cumsum(bordered, out=before)
+        found = before[high] != before[low]
+        closed = np.count_nonzero(found)
+        if not closed:
             break
         bordered[open_rows[found]] = True
-        open_rows, low, high = open_rows[~found], low[~found], high[~found]
+        if 20 * closed > len(open_rows):
+            open_rows, low, high = open_rows[~found], low[~found], high[~found]
     opening = np.flatnonzero(bordered)
     earliest = np.minimum.reduceat(order, opening)
     repeated = np.zeros(size, bool)
