@@ -2,46 +2,62 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 400_000
 
 
-class WordTokens:
-    """Token ids of texts, by way of a memory of the ids of space-separated words.
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: printable ones stand for themselves, others follow from 256."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return {b: chr(b) if b in printable else chr(next(others)) for b in range(256)}
 
-    Right for tokenizers that split at white space and drop it, for which a
-    text's ids are those of its words in order. Spaces and line breaks are the
-    only cuts made here; rarer white space stays inside a word and is left to
-    the tokenizer. The memory starts anew when it holds ``KNOWN_WORDS`` words.
+
+class WordTokens(dict):
+    """A memory of the token ids (little-endian, 32 bits each) of space-separated words.
+
+    For byte-level tokenizers that ignore case, drop white space, and part
+    letters from other characters: a text's ids are then those of its words in
+    order. Words of letters alone go straight to the vocabulary's merges, and a
+    full stop or comma after a letter is looked up by itself. Everything else,
+    rarer white space included, is left to the whole tokenizer. The memory
+    starts anew when it holds ``KNOWN_WORDS`` words.
     """
 
     def __init__(self, tokenizer_file: str):
+        super().__init__()
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        import numpy as np
-
-        for text in texts:
-            words = (text or "").replace("\n", " ").split(" ")
-            try:
-                yield b"".join(map(self.known.__getitem__, words))
-                continue
-            except KeyError:
-                pass
-            if len(self.known) > KNOWN_WORDS:
-                self.known = {}
-            new = [word for word in set(words) if word not in self.known]
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-            yield b"".join(map(self.known.__getitem__, words))
+        self.merges = self.tokenizer.model
+        self.letters = _byte_letters()
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        if word[-1:] in (".", ",") and word[-2:-1].isalpha():
+            found = self[word[:-1]] + self[word[-1]]
+        elif word.isalpha() and word.islower() and is_normalized("NFC", word):
+            spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+            found = array("I", [token.id for token in self.merges.tokenize(spelled)]).tobytes()
+        else:
+            found = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = found
+        return found
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a whole text; none for null."""
+        text = text or ""
+        # Special tokens are case-sensitive, and a capital sigma's lower case depends on its place.
+        if "<|" not in text and "\u03a3" not in text:
+            text = text.lower()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 _loaded: dict[str, WordTokens] = {}
@@ -55,14 +71,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer_file not in _loaded:
             _loaded[tokenizer_file] = WordTokens(tokenizer_file)
+        tokens = _loaded[tokenizer_file]
         end = end_id.to_bytes(4, "little")
         step = 4 * capacity
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
                 rows = [(doc_id, piece, start // 4, ids[start:start + step])
                         for doc_id, ids in zip(part.column("doc_id").to_pylist(),
-                                               (found + end for found in _loaded[tokenizer_file].encode(part.column("text").to_pylist())),
+                                               (tokens.encode(text) + end for text in part.column("text").to_pylist()),
                                                strict=True)
                         for piece, start in enumerate(range(0, len(ids), step))]
                 doc_id, piece, start, ids = zip(*rows, strict=True)
