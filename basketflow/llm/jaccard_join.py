@@ -8,9 +8,9 @@ between sets save work without losing a link:
   shingles, so only these enter the inverted lists. All members of a list are
   compared by way of one leader, first by their sizes and a few parity bits,
   which skip most sets before any whole set moves.
-- In a leader's family, a set is stored as its difference from the leader. The
-  overlap of two members follows from their differences, whose lists are sorted
-  by set size and entered at the first size that can link.
+- Sets that may be linked form a family with a centre, from which each differs
+  little. The overlap of two members follows from their differences, whose
+  lists are sorted by set size and entered at the first size that can link.
 """
 
 from __future__ import annotations
@@ -88,10 +88,10 @@ def parity_bits(tokens: np.ndarray) -> bytes:
     """One bit for each slot of a small table: whether an odd number of the set's values fall into it.
 
     Two such tables differ in at most as many bits as the sets differ in values.
-    The table has at least half as many bits as the set has values, so unrelated
-    sets differ in far more bits than linked ones may.
+    The table has more bits than the set has values, so unrelated sets differ
+    in far more bits than linked ones may.
     """
-    slots = max(64, 1 << (len(tokens) // 2).bit_length())
+    slots = max(256, 1 << len(tokens).bit_length())
     odd = np.bincount(((tokens >> np.uint64(40)) & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
     return np.packbits(odd.astype(bool), bitorder="little").tobytes()
 
@@ -122,31 +122,68 @@ def _indexed(shingle: int, percent: int, levels: np.ndarray):
     return run
 
 
-def possible_links(sizes: np.ndarray, parities: list[bytes], percent: int) -> np.ndarray:
-    """Which sets may be linked to another one, by their sizes and parity bits; linked sets are never left out."""
-    width = min(map(len, parities)) // 8
-    bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(p, np.uint64).reshape(-1, width), axis=0) for p in parities])
-    possible = np.zeros(len(sizes), bool)
-    for i in range(len(sizes) - 1):
-        both = sizes[i] + sizes[i + 1:]
-        least_apart = np.maximum(np.bitwise_count(bits[i + 1:] ^ bits[i]).sum(1, dtype=np.int64), np.abs(sizes[i] - sizes[i + 1:]))
-        near = 100 * (both - least_apart) >= percent * (both + least_apart)
-        possible[i + 1:] |= near
-        possible[i] |= near.any()
-    return possible
+def possible_links(sizes: np.ndarray, parities: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """Edges that connect all sets that may be linked, judging by their sizes and parity bits.
+
+    Sets of close sizes have tables of the same width or of twice the width,
+    which are folded onto the narrower one.
+    """
+    order = np.argsort(sizes, kind="stable")
+    sizes = sizes[order]
+    tables = [np.frombuffer(parities[i], np.uint64) for i in order]
+    widths = np.array([len(t) for t in tables])
+    group = np.arange(len(order))
+    edges = []
+    for width in np.unique(widths):
+        first, own, end = np.searchsorted(widths, [width, width + 1, 2 * width + 1])
+        bits = np.stack([np.bitwise_xor.reduce(t.reshape(-1, width), axis=0) for t in tables[first:end]])
+        for i in range(first, min(own, end - 1)):
+            high = min(end, np.searchsorted(sizes, 100 * sizes[i] // percent, "right"))
+            both = sizes[i] + sizes[i + 1:high]
+            apart = np.bitwise_count(bits[i + 1 - first:high - first] ^ bits[i - first]).sum(1, dtype=np.int64)
+            near = np.flatnonzero((100 * (both - apart) >= percent * (both + apart)) & (group[i + 1:high] != group[i])) + i + 1
+            if len(near):
+                joined, at = np.unique(group[near], return_index=True)
+                edges += [(int(order[i]), int(order[j])) for j in near[at]]
+                group[np.isin(group, joined)] = group[i]
+    return edges
 
 
 def _possible(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[tuple] = []
+        a, b = [], []
         for group in sorted_groups(batches, ["leader", "part"]):
             if group.num_rows > 1:
-                flags = possible_links(group.column("n_shingles").to_numpy(), group.column("parity").to_pylist(), percent)
-                if flags.any():
-                    leader, part = group.column("leader")[0].as_py(), group.column("part")[0].as_py()
-                    kept += [(leader, part, i) for i in group.column("set_id").to_numpy()[flags].tolist()]
-        leader, part, set_id = list(zip(*kept, strict=True)) or [[], [], []]
-        yield pa.record_batch({"leader": pa.array(leader, pa.int64()), "part": pa.array(part, pa.int64()), "set_id": pa.array(set_id, pa.int64())})
+                ids = group.column("set_id").to_pylist()
+                for i, j in possible_links(group.column("n_shingles").to_numpy(), group.column("parity").to_pylist(), percent):
+                    a.append(ids[i])
+                    b.append(ids[j])
+        yield pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    return run
+
+
+def _led(percent: int):
+    """From list entries sorted by shingle and set: each list's first set as leader of all its sets.
+
+    Lists of one set go, and so do lists of two whose sizes rule out a link.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = (None, 0, 0)  # shingle, set and size of the open list's first entry
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            token, set_id, size = (np.append(before if before is not None else ~batch.column(c)[0].as_py(), batch.column(c).to_numpy())
+                                   for c, before in zip(("token", "set_id", "n_shingles"), last, strict=True))
+            opens = np.append(True, token[1:] != token[:-1])
+            first = np.maximum.accumulate(np.where(opens, np.arange(len(token)), 0))
+            # An entry is the whole rest of a two-set list if it follows the first one and another list begins after it.
+            pair = ~opens & np.append(False, opens[:-1]) & np.append(opens[1:], False)
+            pair[:2] = False  # the entry held over from the last batch may not be its list's latest
+            fits = 100 * np.minimum(size, size[first]) >= percent * np.maximum(size, size[first])
+            rows = np.flatnonzero(~opens & (fits | ~pair))
+            yield pa.record_batch({"leader": pa.array(np.concatenate([set_id[first[rows]]] * 2)),
+                                   "set_id": pa.array(np.concatenate([set_id[rows], set_id[first[rows]]]))})
+            last = (token[first[-1]], set_id[first[-1]], size[first[-1]])
     return run
 
 
@@ -291,29 +328,29 @@ def drop_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Da
             .filter(~F.col("single") | (F.col("copy") == 1)).select(*docs.columns))
 
 
-def _families(rows: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Per class that may be linked to another: the family blocks in which it is compared.
+def _in_blocks(groups: DataFrame, key: str) -> DataFrame:
+    """Add ``part`` to rows of ``key`` and ``set_id``: 0, or for groups larger than a block every pair of blocks with the row's own.
 
-    A family larger than a block is compared block by block, in every pair of
-    blocks, so no task holds more than two blocks.
+    So all pairs of a group's rows meet, and no task holds more than two blocks.
     """
-    entries = (rows.join(classes.select("set_id"), F.col("row") == F.col("set_id"), "left_semi")
-               .select(F.col("row").alias("set_id"), "n_shingles", F.explode("first").alias("token")))
-    lists = (entries.groupBy("token")
-             .agg(F.min("set_id").alias("leader"), F.count("*").alias("n"),
-                  F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
-             .filter((F.col("n") > 2) | ((F.col("n") == 2) & (100 * F.col("least") >= percent * F.col("most"))))
-             .select("token", "leader"))
-    pairs = stored(entries.join(lists, "token").select("leader", "set_id").distinct())
-    sizes = pairs.groupBy("leader").agg(F.ceil(F.count("*") / FAMILY_BLOCK).alias("blocks")).filter("blocks > 1")
+    sizes = groups.groupBy(key).agg(F.ceil(F.count("*") / FAMILY_BLOCK).alias("blocks")).filter("blocks > 1")
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
-    others = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-                         lambda other: F.least(block, other) * F.col("blocks") + F.greatest(block, other))
-    placed = (pairs.join(sizes, "leader", "left")
-              .withColumn("part", F.explode(F.when(F.col("blocks") > 1, others).otherwise(F.array(F.lit(0).cast("long"))))))
-    measured = (placed.select("leader", "part", "set_id")
-                .join(rows.select(F.col("row").alias("set_id"), "n_shingles", "parity"), "set_id"))
+    pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+                        lambda other: F.least(block, other) * F.col("blocks") + F.greatest(block, other))
+    return (groups.join(sizes, key, "left")
+            .withColumn("part", F.explode(F.when(F.col("blocks") > 1, pairs).otherwise(F.array(F.lit(0).cast("long")))))
+            .drop("blocks"))
+
+
+def _families(rows: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Per class that may be linked to another: the family blocks in which it is compared."""
+    entries = (rows.join(classes.select("set_id"), F.col("row") == F.col("set_id"), "left_semi")
+               .select(F.explode("first").alias("token"), F.col("row").alias("set_id"), "n_shingles"))
+    lists = stored(entries.repartition("token").sortWithinPartitions("token", "set_id")
+                   .mapInArrow(_led(percent), "leader long, set_id long").distinct())
+    measured = _in_blocks(lists, "leader").join(rows.select(F.col("row").alias("set_id"), "n_shingles", "parity"), "set_id")
     possible = (measured.repartition("leader", "part").sortWithinPartitions("leader", "part")
-                .mapInArrow(_possible(percent), "leader long, part long, set_id long"))
-    return (possible.groupBy("set_id").agg(F.collect_list(F.struct("leader", "part")).alias("places"))
+                .mapInArrow(_possible(percent), "a long, b long"))
+    families = connected_components(possible).select(F.col("component").alias("leader"), F.col("node").alias("set_id"))
+    return (_in_blocks(families, "leader").groupBy("set_id").agg(F.collect_list(F.struct("leader", "part")).alias("places"))
             .join(classes.select("set_id", "set_one", "doc_key"), "set_id"))
