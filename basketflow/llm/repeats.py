@@ -75,23 +75,29 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From runs sorted by anchor, content and place: those with an earlier equal run (``repeated``), and the first
     of each content where an anchor has several. All others are unique and go."""
     held: pa.RecordBatch | None = None  # the first run of the last anchor, while no other content was seen
-    anchor = content = None
+    anchor = content = place = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        anchors, contents = (batch.column(c).to_numpy() for c in ("anchor", "content"))
+        anchors, contents, keys, starts = (batch.column(c).to_numpy() for c in ("anchor", "content", "doc_key", "start"))
         new_anchor = np.append(anchors[0] != anchor, anchors[1:] != anchors[:-1])
         new_content = new_anchor | np.append(contents[0] != content, contents[1:] != contents[:-1])
         opening = np.maximum.accumulate(np.where(new_anchor, np.arange(len(anchors)), -1))
+        # Equal rows of the table have runs at one place; the first run's own copies aren't repeats of it.
+        first = np.maximum.accumulate(np.where(new_content, np.arange(len(anchors)), -1))
+        own = (keys == keys[first]) & (starts == starts[first])
+        if first[0] < 0:
+            own[first < 0] = (keys[first < 0] == place[0]) & (starts[first < 0] == place[1])
         further = np.flatnonzero(new_content & ~new_anchor)
         if held is not None and (opening[further] == -1).any():
             yield held.append_column("repeated", pa.array([False]))
             held = None
         compared = np.unique(np.concatenate([further, opening[further]]))
         compared = compared[compared >= 0]
-        for rows, repeated in ((np.flatnonzero(~new_content), True), (compared, False)):
+        for rows, repeated in ((np.flatnonzero(~new_content & ~own), True), (compared, False)):
             yield batch.take(pa.array(rows)).append_column("repeated", pa.array(np.full(len(rows), repeated)))
         anchor, content = anchors[-1], contents[-1]
+        place = (keys[first[-1]], starts[first[-1]]) if first[-1] >= 0 else place
         if opening[-1] >= 0:
             held = None if (compared == opening[-1]).any() else batch.slice(int(opening[-1]), 1)
 
