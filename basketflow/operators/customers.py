@@ -16,7 +16,7 @@ from basketflow.functions.scan import exact_quantile_positions, last_before, row
 def normalise_contact(kind: F.Column, value: F.Column) -> F.Column:
     """Phones: digits only with a leading 84 turned into 0; e-mails trimmed and lower-cased."""
     digits = F.regexp_replace(value, r"[^0-9]", "")
-    phone = F.when(digits.startswith("84"), F.concat(F.lit("0"), F.substring(digits, 3, 1_000_000))).otherwise(digits)
+    phone = F.when(digits.startswith("84"), F.concat(F.lit("0"), digits.substr(F.lit(3), F.length(digits)))).otherwise(digits)
     return (F.when(kind == "phone", phone)
             .when(kind == "email", F.lower(F.trim(value)))
             .otherwise(value))
@@ -36,7 +36,7 @@ def identity_edges(links: DataFrame, max_members: int = 50) -> DataFrame:
             .select(F.col("member_id").alias("src"), F.col("_hub").alias("dst")).distinct())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node id of each node's component, by min-label propagation with pointer jumping.
 
     Each round is a join and an aggregate; the label table is checkpointed
@@ -46,7 +46,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.transform(materialise)
     labels = nodes.select(F.col("id"), F.col("id").alias("label")).transform(materialise)
-    for _ in range(max_rounds):
+    while True:
         via_edges = (both.join(labels.withColumnRenamed("id", "dst"), "dst")
                      .groupBy(F.col("src").alias("id")).agg(F.min("label").alias("_cand")))
         updated = (labels.join(via_edges, "id", "left")
@@ -58,8 +58,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
             F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def identity_groups(members: DataFrame, links: DataFrame, max_members: int = 50) -> DataFrame:

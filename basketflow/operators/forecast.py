@@ -220,7 +220,7 @@ def streak_continuation(activity: DataFrame, counts: DataFrame) -> DataFrame:
     the inactive periods left over.
     """
     runs = _runs(activity)
-    closed = F.when(F.col("at_zero"), F.slice("lengths", 2, 1_000_000)).otherwise(F.col("lengths"))
+    closed = F.when(F.col("at_zero"), F.slice("lengths", 2, F.size("lengths"))).otherwise(F.col("lengths"))
     per_cust = (runs.select("g", closed.alias("_closed"),
                             F.aggregate("lengths", F.lit(0), lambda a, x: a + x).alias("_active"))
                 .join(F.broadcast(counts), "g")

@@ -104,8 +104,9 @@ def threshold_sweep(scored: DataFrame, metric: str = "accuracy", label: str = "l
     spark = scored.sparkSession
     grid = spark.range(n_steps).select((F.col("id") * F.lit(step)).alias("threshold"), F.col("id").cast("int").alias("_i"))
     rows = scored.select(F.col(label).cast("int").alias("_y"), F.col(score).cast("double").alias("_s"))
-    # Bucket b holds scores in (b * step, (b + 1) * step]; score > t_i  <=>  bucket >= i.
-    bucket = F.least(F.greatest(F.ceil(F.col("_s") / F.lit(step)) - 1, F.lit(-1)), F.lit(n_steps - 1))
+    # The bucket is the last threshold below the score, found by comparing with the thresholds themselves.
+    thresholds = F.array(*(F.lit(round(i * step, 2)) for i in range(n_steps)))
+    bucket = F.size(F.filter(thresholds, lambda t: F.col("_s") > t)) - 1
     hist = rows.groupBy(bucket.cast("int").alias("_b")).agg(
         F.count_if(F.col("_y") == 1).alias("_pos"), F.count_if(F.col("_y") == 0).alias("_neg"))
     totals = rows.agg(F.count_if(F.col("_y") == 1).alias("_P"), F.count_if(F.col("_y") == 0).alias("_N"))

@@ -168,9 +168,9 @@ def next_purchase_forecast_job(spark: SparkSession, data_dir: str, as_of=DEFAULT
                   .withColumn("day", forecast.decode_forecast(F.col("predicted"), F.col("r"), BUCKET))
                   .select("customer_id", "day", (F.col("day") - TOLERANCE).alias("from_day"),
                           (F.col("day") + TOLERANCE).alias("to_day"), "accuracy", "cus_type"))
-    activity = forecast.activity_periods(lines).transform(materialise)
+    activity = forecast.activity_periods(hist).transform(materialise)
     streak = forecast.streak_forecast(forecast.current_streak(activity),
-                                      forecast.streak_continuation(activity, forecast.period_counts(lines)), TOLERANCE)
+                                      forecast.streak_continuation(activity, forecast.period_counts(hist)), TOLERANCE)
     streak_rows = streak.select("customer_id", F.col("forecast_day").alias("_s_day"), F.col("from_day").alias("_s_from"),
                                 F.col("to_day").alias("_s_to"), F.col("p").alias("_s_acc"))
     merged = model_rows.join(streak_rows, "customer_id", "left")

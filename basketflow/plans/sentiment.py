@@ -37,8 +37,8 @@ def labelled_reviews(spark: SparkSession, data_dir: str, lex: sentiment.Lexicon)
             .select("review_key", "text", "rating", "month", "app", "platform", "label"))
 
 
-def train_sentiment(spark: SparkSession, data_dir: str, seed: int = 0):
-    """Fit the negativity model; return (model, vocabulary, held-out report, lexicon)."""
+def _fit_negativity(spark: SparkSession, data_dir: str, seed: int = 0):
+    """Fit the negativity model; return (model, vocabulary, scored held-out reviews, lexicon)."""
     lex = _lex(spark, data_dir)
     rows = labelled_reviews(spark, data_dir, lex).transform(materialise)
     split = modelling.stratified_holdout(rows, "review_key", "label", 0.2, seed, "_test").transform(materialise)
@@ -47,7 +47,12 @@ def train_sentiment(spark: SparkSession, data_dir: str, seed: int = 0):
     feats = sentiment.feature_rows(split, "review_key", vocab, lex).transform(materialise)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
     model = lr.fit(feats.filter("_test = 0").withColumn("label", F.col("label").cast("double")))
-    held = sentiment.negativity(model, feats.filter("_test = 1"))
+    return model, vocab, sentiment.negativity(model, feats.filter("_test = 1")), lex
+
+
+def train_sentiment(spark: SparkSession, data_dir: str, seed: int = 0):
+    """Fit the negativity model; return (model, vocabulary, held-out report, lexicon)."""
+    model, vocab, held, lex = _fit_negativity(spark, data_dir, seed)
     rep = modelling.classification_report(held.select(F.col("label").alias("actual"),
                                                       F.col("negative").alias("predicted")))
     per_class = rep.filter(F.col("class").isin("0", "1")).select(
@@ -55,6 +60,29 @@ def train_sentiment(spark: SparkSession, data_dir: str, seed: int = 0):
     return model, vocab, per_class, lex
 
 
+def hand_label_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label and score of the hand-labelled reviews that the negativity model was not fitted on."""
+    _, _, held, _ = _fit_negativity(spark, data_dir)
+    hand = single_labels(table(spark, data_dir, "review_labels")).select(F.col("review_id").alias("review_key"), F.col("label").alias("_hand"))
+    return held.join(hand, "review_key").select(F.col("_hand").alias("label"), "score").transform(materialise)
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str, metric: str = "accuracy") -> DataFrame:
+    """Accuracy (or F1) of the negativity model on hand labels at each threshold."""
+    return modelling.threshold_sweep(hand_label_scores(spark, data_dir), metric)
+
+
+def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of the negativity model's scores per hand label."""
+    return modelling.score_distribution(hand_label_scores(spark, data_dir))
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class report of the negativity model on hand labels at threshold 0.5."""
+    return modelling.classification_report(hand_label_scores(spark, data_dir).select(
+        F.col("label").alias("actual"), (F.col("score") > 0.5).cast("int").alias("predicted")))
+
+
 def sentiment_train_job(spark: SparkSession, data_dir: str, model_root: str | None = None, seed: int = 0) -> DataFrame:
     """Train the review negativity model and save it with its frozen vocabulary and idf weights."""
     model, vocab, per_class, _ = train_sentiment(spark, data_dir, seed)

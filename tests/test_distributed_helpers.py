@@ -108,3 +108,10 @@ def test_sample_prototypes_per_stratum_counts(spark, sf_dir):
     assert out.select("customer_id").distinct().count() == out.count()
     assert all(got[s] <= sizes[s] // step for s in got)
     assert sum(got.values()) <= sum(s // step for s in sizes.values())
+
+
+def test_identity_groups_follow_long_chains(spark):
+    from basketflow.operators.customers import connected_components
+    nodes = spark.range(300)
+    edges = spark.range(299).selectExpr("id + 1 as src", "id as dst")
+    assert {r.label for r in connected_components(nodes, edges).collect()} == {0}

@@ -32,6 +32,20 @@ def test_threshold_sweep_matches_brute_force(spark):
     assert [t for t, (_, c) in got.items() if c == 1] == [first]
 
 
+def test_scores_on_a_threshold_are_not_above_it(spark):
+    df = spark.createDataFrame([(0, 0.07), (0, 0.14), (1, 0.28), (1, 0.9)], "label int, score double")
+    got = {r.threshold: r.value for r in modelling.threshold_sweep(df, "accuracy").collect()}
+    assert (got[0.07], got[0.14], got[0.28]) == (0.75, 1.0, 0.75)
+
+
+def test_evaluation_uses_hand_labels(spark, sf_dir):
+    from basketflow.plans import sentiment
+    scores = sentiment.hand_label_scores(spark, sf_dir)
+    labelled = spark.read.parquet(f"{sf_dir}/review_labels.parquet").select("review_id").distinct().count()
+    assert 0 < scores.count() < labelled
+    assert scores.filter("label not in (0, 1) or score not between 0 and 1").count() == 0
+
+
 def test_classification_report(spark):
     rows = [(1, 1), (1, 0), (0, 0), (0, 0), (2, 1)]
     df = spark.createDataFrame(rows, "actual int, predicted int")
@@ -71,5 +85,7 @@ def test_churn_model_save_and_load_give_equal_scores(spark, small_dir, tmp_path)
     a = churn_model_predict_job(spark, small_dir, model_root=root, version=version)
     b = churn_model_predict_job(spark, small_dir, model_root=root, version=version)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    customers = spark.read.parquet(f"{small_dir}/order_lines.parquet").filter("customer_id is not null and product_id is not null")
+    assert a.count() == customers.select("customer_id").distinct().count()  # also those without a purchase for a year
     flags = a.filter("alert NOT IN (0, 1) OR critical NOT IN (0, 1) OR churn NOT IN (0, 1)")
     assert flags.count() == 0
