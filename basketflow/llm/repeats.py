@@ -133,7 +133,9 @@ def repeated_windows(text: np.ndarray, length: int) -> np.ndarray:
     following = row_of[order + 1]  # where each suffix goes without its first byte
     bordered = np.append(True, text[order[1:]] != text[order[:-1]])
     before = np.empty(size, np.int32)
-    open_rows = np.flatnonzero(~bordered).astype(np.int32)
+    # Neighbours that are equal as far as they were sorted have no border below ``length``.
+    alike = np.append(False, ordered[1:] == ordered[:-1])
+    open_rows = np.flatnonzero(~bordered & ~alike).astype(np.int32)
     low = np.minimum(following[open_rows - 1], following[open_rows])
     high = np.maximum(following[open_rows - 1], following[open_rows])
     for _ in range(length - 1):
