@@ -320,12 +320,12 @@ def drop_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Da
     """
     grouped = stored(_grouped(docs, shingle, percent))
     first = (grouped.filter("component is not null").groupBy("component")
-             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row", "doc_key")).alias("first")).select("first.doc_key"))
-    wordless = grouped.filter("component is null").select("doc_key").distinct()
-    kept = first.withColumn("single", F.lit(True)).unionByName(wordless.withColumn("single", F.lit(False)))
-    copy = F.row_number().over(Window.partitionBy("doc_key").orderBy("doc_key"))
-    return (docs.withColumn("doc_key", F.xxhash64("doc_id", "text")).join(kept, "doc_key").withColumn("copy", copy)
-            .filter(~F.col("single") | (F.col("copy") == 1)).select(*docs.columns))
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row", "doc_key")).alias("first")).select(F.col("first.doc_key").alias("_doc_key")))
+    wordless = grouped.filter("component is null").select(F.col("doc_key").alias("_doc_key")).distinct()
+    kept = first.withColumn("_single", F.lit(True)).unionByName(wordless.withColumn("_single", F.lit(False)))
+    copy = F.row_number().over(Window.partitionBy("_doc_key").orderBy("_doc_key"))
+    return (docs.withColumn("_doc_key", F.xxhash64("doc_id", "text")).join(kept, "_doc_key").withColumn("_copy", copy)
+            .filter(~F.col("_single") | (F.col("_copy") == 1)).select(*docs.columns))
 
 
 def _in_blocks(groups: DataFrame, key: str) -> DataFrame:

@@ -51,15 +51,15 @@ def text_measures(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     measures = let(words(text), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"), repeated_window_words(w).alias("n_repeat_words")))
-    return (docs.withColumn("measured", measures)
+    return (docs.withColumn("_measured", measures)
             .withColumns({
-                "n_words": F.col("measured.n_words"),
+                "n_words": F.col("_measured.n_words"),
                 "word_chars": F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).cast("long"),
                 "n_symbols": (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long"),
                 "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-                "n_repeat_words": F.col("measured.n_repeat_words")})
+                "n_repeat_words": F.col("_measured.n_repeat_words")})
             .withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-            .drop("measured"))
+            .drop("_measured"))
 
 
 def line_key(line: Column) -> Column:
@@ -99,11 +99,11 @@ def apply_line_rules(docs: DataFrame, host: str = "source", most_share: float =
     held = common.agg(F.coalesce(F.sum(F.size("common")), F.lit(0))).first()[0]
     # A line in over 5% of a host's texts can be one of a few hundred at most; many hosts may still add up.
     side = F.broadcast(common) if held <= BROADCAST_LINES else common
-    left = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(F.col("common"), line_key(line)))
-    rows = (text_measures(docs).withColumn("host_name", F.coalesce(F.col(host).cast("string"), F.lit("")))
-            .join(side.withColumnRenamed("host", "host_name"), "host_name", "left")
-            .withColumn("clean_text", F.when(F.col("common").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
-            .withColumn("words_left", F.when(F.col("common").isNull(), F.col("n_words"))
+    left = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(F.col("_common"), line_key(line)))
+    rows = (text_measures(docs).withColumn("_host", F.coalesce(F.col(host).cast("string"), F.lit("")))
+            .join(side.withColumnsRenamed({"host": "_host", "common": "_common"}), "_host", "left")
+            .withColumn("clean_text", F.when(F.col("_common").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
+            .withColumn("words_left", F.when(F.col("_common").isNull(), F.col("n_words"))
                         .otherwise(F.size(words(F.col("clean_text"))).cast("long"))))
     return (rows.withColumn("kept", ~F.col("base_failed") & (F.col("words_left") >= least_left * F.col("n_words")))
-            .drop("host_name", "common"))
+            .drop("_host", "_common"))

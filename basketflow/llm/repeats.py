@@ -214,7 +214,7 @@ def _cut(length: int):
             data, starts = text_buffer(batch.column("text"))
             sizes = np.diff(starts)
             removed, spans, kept = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64), []
-            copies, found = batch.column("copy").to_pylist(), batch.column("repeats").to_pylist()
+            copies, found = batch.column("_copy").to_pylist(), batch.column("_repeats").to_pylist()
             for i, (copy, repeats) in enumerate(zip(copies, found, strict=True)):
                 text = data[starts[i]:starts[i + 1]]
                 if copy > 1 and len(text) >= length:
@@ -228,7 +228,7 @@ def _cut(length: int):
                     spans[i] = np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[0]
                     text = text[~gone]
                 kept.append(text.tobytes())
-            out = batch.drop_columns(["copy", "repeats"])
+            out = batch.drop_columns(["_copy", "_repeats"])
             for name, values in (("n_bytes", pa.array(sizes)), ("n_removed", pa.array(removed)), ("n_spans", pa.array(spans)),
                                  ("kept_bytes", pa.array(kept, pa.binary()))):
                 out = out.append_column(name, values)
@@ -250,9 +250,9 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     from pyspark.sql import Window
     from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-    docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept_bytes", "doc_key", "copy", "repeats")
-    keyed = docs.withColumn("doc_key", F.xxhash64("doc_id", "text"))
-    texts = keyed.select("doc_id", "doc_key", "text")
+    docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept_bytes")
+    keyed = docs.withColumn("_doc_key", F.xxhash64("doc_id", "text"))
+    texts = keyed.select("doc_id", F.col("_doc_key").alias("doc_key"), "text")
     place = ["doc_id", "doc_key", "start"]
     by_content = ["anchor", "content", *place]
     # Equal rows give equal runs; they count once here and are told apart at the end.
@@ -271,8 +271,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     repeats = (alike.select("doc_key", "start", "windows")
                .unionByName(single.filter("repeated").select("doc_key", "start", "windows"))
                .unionByName(settled.filter("repeated").select("doc_key", "start", "windows"))
-               .groupBy("doc_key").agg(F.collect_list(F.struct("start", "windows")).alias("repeats")))
-    copy = F.row_number().over(Window.partitionBy("doc_key").orderBy("doc_key"))
+               .groupBy(F.col("doc_key").alias("_doc_key")).agg(F.collect_list(F.struct("start", "windows")).alias("_repeats")))
+    copy = F.row_number().over(Window.partitionBy("_doc_key").orderBy("_doc_key"))
     added = [StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")] + [StructField("kept_bytes", BinaryType())]
-    return (keyed.withColumn("copy", copy).join(repeats, "doc_key", "left").drop("doc_key")
+    return (keyed.withColumn("_copy", copy).join(repeats, "_doc_key", "left").drop("_doc_key")
             .mapInArrow(_cut(length), StructType([*docs.schema.fields, *added])))

@@ -103,7 +103,7 @@ def test_removed_bytes_match_a_set_of_seen_strings(spark):
         kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
         expected[row["doc_id"], len(text), int(gone.sum()), kept] += 1
     found = remove_repeats(docs)
-    assert found.columns[:len(docs.columns) - 1] == [c for c in docs.columns if c != "copy"]
+    assert found.columns[:len(docs.columns)] == docs.columns
     got = Counter((r["doc_id"], r["n_bytes"], r["n_removed"], bytes(r["kept_bytes"])) for r in found.collect())
     assert got == expected
     assert remove_repeats(no_documents(spark)).count() == 0
