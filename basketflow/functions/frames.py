@@ -32,16 +32,6 @@ def top_n(df: DataFrame, partition: list[str], order: list[Column], n: int | Non
     return out
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast ``df`` after checking its row count; beyond ``max_rows`` leave the join to a shuffle.
-
-    Used for sides whose size follows the catalog (item neighbours, pair
-    tables), so a hot key on the large side never lands in one join task;
-    above the limit AQE's skew-join splitting takes over.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def materialise(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and continue from the written copy.
 

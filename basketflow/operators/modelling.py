@@ -205,6 +205,13 @@ def save_version(spark: SparkSession, root: str, version: str, models: dict[str,
     return base
 
 
+def latest_version(spark: SparkSession, root: str) -> str:
+    """The newest of the dated versions (``v`` and an ISO date) below ``root``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    return max(name for name in (f.getPath().getName() for f in found) if name.startswith("v"))
+
+
 def load_version(spark: SparkSession, root: str, version: str, model_names: Sequence[str],
                  table_names: Sequence[str]) -> tuple[dict, dict, dict]:
     base = os.path.join(root, version)

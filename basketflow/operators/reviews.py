@@ -33,6 +33,14 @@ def union_reviews(android: DataFrame, ios: DataFrame) -> DataFrame:
     return a.unionByName(i).withColumn("month", F.date_format("review_ts", "yyyy-MM"))
 
 
+def developer_responses(ios: DataFrame) -> DataFrame:
+    """Answered iOS reviews with the response's fields as columns ``response_*``."""
+    fields = ios.schema["developer_response"].dataType.fieldNames()
+    return (ios.filter(F.col("developer_response").isNotNull())
+            .select("app", "user_name", "date", F.col("review").alias("text"),
+                    *[F.col(f"developer_response.{f}").alias(f"response_{f}") for f in fields]))
+
+
 def has_text(col: str = "text") -> F.Column:
     return F.col(col).isNotNull() & (F.trim(F.regexp_replace(F.col(col), r"\s", " ")) != "")
 

@@ -1,9 +1,10 @@
 """Review-text rules: contractions, tokens, slang, lexicon hits, valence, weak labels and TF-IDF.
 
-Lexicons arrive as a small fixed table.  Rule sets are turned into literal
-maps and arrays inside column expressions, so every rule runs as a narrow,
-code-generated transformation on the executors with no shuffle and no
-Python UDF.  The lexicon's size is checked before it is inlined.
+Rule sets of the lexicon are turned into literal maps and arrays inside
+column expressions, so every rule runs as a narrow, code-generated
+transformation on the executors with no shuffle and no Python UDF.  Their
+size is checked before they are inlined.  The dictionary, which can hold
+every word of a language, is joined instead.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ def _check(n: int, kind: str) -> None:
 
 
 def collect_lexicon(lexicon: DataFrame) -> list:
-    """The lexicon's rows, read once; refuses tables too large to inline as rules."""
-    rows = lexicon.limit(MAX_INLINE_TERMS + 1).collect()
+    """The lexicon's rules, read once, without the dictionary; refuses rule sets too large to inline."""
+    rows = lexicon.filter(F.col("kind") != "dictionary").limit(MAX_INLINE_TERMS + 1).collect()
     _check(len(rows), "lexicon")
     return rows
 
@@ -98,9 +99,14 @@ def replace_tokens(tokens: Column, mapping: dict[str, str]) -> Column:
     return F.transform(tokens, lambda t: F.coalesce(F.try_element_at(m, t), t))
 
 
-def keep_terms(tokens: Column, keep: list[str], drop: list[str]) -> Column:
-    keep_arr, drop_arr = array_literal(keep), array_literal(drop)
-    return F.filter(tokens, lambda t: F.array_contains(keep_arr, t) & ~F.array_contains(drop_arr, t))
+def keep_dictionary_words(docs: DataFrame, key: str, lexicon: DataFrame) -> DataFrame:
+    """Tokens that are dictionary terms and no fillers, in order, for each ``key``; documents left empty go."""
+    terms = lexicon.filter(F.col("kind") == "dictionary").select(F.col("term").alias("_term"))
+    fillers = lexicon.filter(F.col("kind") == "filler").select(F.col("term").alias("_term"))
+    words = docs.select(key, F.posexplode("tokens").alias("_pos", "_term"))
+    kept = words.join(terms, "_term", "left_semi").join(fillers, "_term", "left_anti")
+    return (kept.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("_pos", "_term"))).alias("_kept"))
+            .select(key, F.col("_kept._term").alias("tokens")))
 
 
 def _pair_pass(tokens: Column, pairs: Column) -> Column:

@@ -17,6 +17,7 @@ from basketflow.operators import features, modelling, segmentation
 from basketflow.plans.common import DEFAULT_AS_OF, conformed
 from basketflow.plans.segments import baskets as cohort_baskets
 from basketflow.session import shared_dir
+from basketflow.sources.sinks import side_table
 
 
 def rfm_clusters_frame(rfm: DataFrame, k: int = 8) -> tuple[DataFrame, DataFrame]:
@@ -30,10 +31,16 @@ def rfm_clusters_frame(rfm: DataFrame, k: int = 8) -> tuple[DataFrame, DataFrame
     return out.select("customer_id", "r_cluster", "f_cluster", "m_cluster"), side
 
 
-def rfm_clusters(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, k: int = 8) -> DataFrame:
-    """Eight ordered recency, frequency and money bands per customer."""
+def rfm_clusters(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, k: int = 8,
+                 output_dir: str | None = None) -> DataFrame:
+    """Eight ordered recency, frequency and money bands per customer.
+
+    Each band's mean, deviation and their ratio are saved as table ``rfm_cluster_stats``.
+    """
     rfm = features.rfm(conformed(spark, data_dir), as_of).transform(materialise)
-    return rfm_clusters_frame(rfm, k)[0]
+    bands, stats = rfm_clusters_frame(rfm, k)
+    side_table(stats, "rfm_cluster_stats", output_dir)
+    return bands
 
 
 def dense_vectors(values: DataFrame, key: str, dim: str, value: str, vocab: list) -> DataFrame:
@@ -68,9 +75,12 @@ def category_clusters(spark: SparkSession, data_dir: str, k: int = 8, model_root
 
 
 def _share_vectors(baskets: DataFrame, vocab: list[str]) -> DataFrame:
+    """Item shares of every customer and cohort; customers without a positive total get zeros."""
     pos = baskets.filter(F.col("quantity") > 0)
     shares = features.item_shares(pos.select("customer_id", "item", "quantity"))
-    return dense_vectors(shares, "customer_id", "item", "share", vocab)
+    vecs = dense_vectors(shares, "customer_id", "item", "share", vocab)
+    return (baskets.select("customer_id", "cohort").distinct().join(vecs, "customer_id", "left")
+            .withColumn("vec", F.coalesce("vec", F.array_repeat(F.lit(0.0), len(vocab)))))
 
 
 def _fit_cohort(vecs: DataFrame, k: int, seed: int = 5) -> DataFrame:
@@ -92,7 +102,7 @@ def segmentation_job(spark: SparkSession, data_dir: str, output_dir: str | None
     ks = {r["cohort"]: r["k"] for r in segmentation.choose_k(bask).collect()}
     vocab = sorted(r["item"] for r in bask.select("item").distinct().collect())
     live = bask.join(refunds.select("customer_id"), "customer_id", "left_anti")
-    vecs = _share_vectors(live, vocab).join(live.select("customer_id", "cohort").distinct(), "customer_id").transform(materialise)
+    vecs = _share_vectors(live, vocab).transform(materialise)
 
     def run(cohort):
         return _fit_cohort(vecs.filter(F.col("cohort") == cohort), ks[cohort]).withColumn("cohort", F.lit(cohort))
@@ -133,8 +143,7 @@ def k_sweep(spark: SparkSession, data_dir: str, ks: range = range(2, 25), seed:
     bask = cohort_baskets(spark, data_dir).transform(materialise)
     vocab = sorted(r["item"] for r in bask.select("item").distinct().collect())
     live = bask.join(segmentation.refund_customers(bask).select("customer_id"), "customer_id", "left_anti")
-    vecs = (_share_vectors(live, vocab).join(live.select("customer_id", "cohort").distinct(), "customer_id")
-            .withColumn("features", modelling.array_to_vector("vec"))).transform(materialise)
+    vecs = _share_vectors(live, vocab).withColumn("features", modelling.array_to_vector("vec")).transform(materialise)
     sizes = {r["cohort"]: r["n"] for r in vecs.groupBy("cohort").agg(F.count(F.lit(1)).alias("n")).collect()}
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="prediction")
 

@@ -138,7 +138,8 @@ def next_purchase_forecast_job(spark: SparkSession, data_dir: str, as_of=DEFAULT
     lines = cleaned_lines(spark, data_dir).transform(materialise)
     if model_root is None:
         model_root = shared_dir(spark, f"next-purchase-{uuid.uuid4().hex[:8]}")
-        version = next_purchase_train_job(spark, data_dir, model_root).first()["version"]
+        next_purchase_train_job(spark, data_dir, model_root)
+    version = version or modelling.latest_version(spark, model_root)
     models, tables, _ = modelling.load_version(
         spark, model_root, version, ["repeat", "first"],
         ["accuracy", "repeat_centres", "first_centres", "category_stats", "category_vocabulary"])

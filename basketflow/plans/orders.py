@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketflow.functions.frames import materialise
 from basketflow.functions.hashing import keyed_fraction
 from basketflow.operators import cleaning, features
 from basketflow.plans.common import DEFAULT_AS_OF, conformed, customer_cohorts, mains, raw_lines
+from basketflow.sources.sinks import side_table
 
 
 def conform_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,10 +72,13 @@ def balanced_groups(spark: SparkSession, data_dir: str, limit: int = 10000) -> D
     return cleaning.balanced_groups(with_cohort, limit)
 
 
-def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far purchase data has been processed: latest order date and load time, line count."""
+def high_water_mark(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How far purchase data has been processed: latest order date and load time, line count.
+
+    The mark is saved as table ``high_water_mark``; call it once a run's results are written.
+    """
     raw = raw_lines(spark, data_dir)
-    return cleaning.high_water_mark(cleaning.conform_orders(raw), raw)
+    return side_table(cleaning.high_water_mark(cleaning.conform_orders(raw), raw), "high_water_mark", output_dir)
 
 
 def customer_item_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +91,13 @@ def item_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.item_shares(features.customer_item_matrix(mains(spark, data_dir)))
 
 
-def density_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Density-scaled customer-item values and each item's absent-cell value."""
-    return features.density_scale(features.customer_item_matrix(mains(spark, data_dir)))
+def density_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Density-scaled customer-item values and each item's absent-cell value.
+
+    The statistics per item are saved as table ``density_stats``, to scale later customers alike.
+    """
+    matrix = features.customer_item_matrix(mains(spark, data_dir)).transform(materialise)
+    return features.density_scale(matrix, side_table(features.density_stats(matrix), "density_stats", output_dir))
 
 
 def density_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,14 +26,16 @@ def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_ingest_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One clean review table from both feeds: unified, dated, spam-free, one row per review.
 
-    With ``output_dir`` the clean table is written partitioned by month and
-    rows with unparseable dates are written to a quarantine table.
+    With ``output_dir`` the clean table is written partitioned by month,
+    rows with unparseable dates to a quarantine table, and developers'
+    responses to a flat table of their own.
     """
     android, ios = _feeds(spark, data_dir)
     clean = reviews.ingest_reviews(android, ios, table(spark, data_dir, "lexicon"))
     if output_dir:
         quarantine = reviews.quarantined_reviews(reviews.union_reviews(android, ios))
         publish_table(quarantine, os.path.join(output_dir, "review_quarantine"))
+        publish_table(reviews.developer_responses(ios), os.path.join(output_dir, "developer_responses"))
         publish_table(clean, os.path.join(output_dir, "reviews"), partition_by=["month"])
         return spark.read.parquet(os.path.join(output_dir, "reviews")).select(*reviews.UNIFIED_COLUMNS)
     return clean
@@ -56,7 +58,7 @@ def drop_spam_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lexicon(spark, data_dir):
-    """The lexicon rows, read once per query (a small fixed table)."""
+    """The lexicon's rules, read once per query."""
     return text.collect_lexicon(table(spark, data_dir, "lexicon"))
 
 
@@ -87,10 +89,7 @@ def lemmatise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_dictionary_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dictionary tokens only, fillers dropped, empty reviews removed."""
-    lex = _lexicon(spark, data_dir)
-    keep, fill = text.lexicon_set(lex, "dictionary"), text.lexicon_set(lex, "filler")
-    out = lemmatise(spark, data_dir).select("review_id", text.keep_terms(F.col("tokens"), keep, fill).alias("tokens"))
-    return out.filter(F.size("tokens") > 0)
+    return text.keep_dictionary_words(lemmatise(spark, data_dir), "review_id", table(spark, data_dir, "lexicon"))
 
 
 def correct_slang(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,8 +122,7 @@ def sentiment_scoring_job(spark: SparkSession, data_dir: str, run_date: str = "2
     if model_root is None:
         model_root = shared_dir(spark, f"sentiment-{uuid.uuid4().hex[:8]}")
         sentiment_train_job(spark, data_dir, model_root)
-        version = f"v{dt.date.today()}"
-    base = os.path.join(model_root, version)
+    base = os.path.join(model_root, version or modelling.latest_version(spark, model_root))
     model = LogisticRegressionModel.load(os.path.join(base, "model"))
     vocab = spark.read.parquet(os.path.join(base, "vocabulary"))
     month = _last_complete_month(run_date)
@@ -141,8 +140,7 @@ def append_scored_month(spark: SparkSession, data_dir: str, run_date: str = "202
     """Write the scored last complete month into a month-partitioned history, replacing that month only.
 
     Without a history folder, one is made in the shared folder and filled
-    with every earlier month first, then the new month is written twice to
-    show that a rerun replaces rather than duplicates.
+    with every earlier month first.
     """
     scored = scored_reviews(spark, data_dir)
     month = _last_complete_month(run_date)
@@ -152,7 +150,6 @@ def append_scored_month(spark: SparkSession, data_dir: str, run_date: str = "202
         overwrite_partitions(scored.filter(F.col("month") < month).select(*cols), history_dir, ["month"])
     new = scored.filter(F.col("month") == month).select(*cols)
     overwrite_partitions(new, history_dir, ["month"])
-    overwrite_partitions(new, history_dir, ["month"])
     return spark.read.parquet(history_dir).select(*cols)
 
 
@@ -275,9 +272,19 @@ def _trained_topics(spark, data_dir):
     return corpus, centres.transform(materialise)
 
 
-def topic_assign_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Assign each negative review to its nearest saved topic or the outlier topic, with its group."""
-    corpus, centres = _trained_topics(spark, data_dir)
+def topic_assign_job(spark: SparkSession, data_dir: str, model_root: str | None = None, version: str | None = None,
+                     output_dir: str | None = None) -> DataFrame:
+    """Assign each negative review to its nearest saved topic or the outlier topic, with its group.
+
+    Reads the latest version below ``model_root`` unless one is named.
+    Without a model folder, topics are first trained from the same data.
+    """
+    if model_root is None:
+        model_root = shared_dir(spark, f"topics-{uuid.uuid4().hex[:8]}")
+        topic_train_job(spark, data_dir, model_root)
+    version = version or modelling.latest_version(spark, model_root)
+    centres = spark.read.parquet(os.path.join(model_root, version, "centres"))
+    corpus = topic_corpus(spark, data_dir).transform(materialise)
     out = assign_topics(corpus, centres, table(spark, data_dir, "topic_groups"))
     if output_dir:
         out.write.mode("overwrite").parquet(os.path.join(output_dir, "topic_assignments"))

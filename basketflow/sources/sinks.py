@@ -7,10 +7,14 @@ stopped and rerun leaves the same result as a single clean run.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketflow.session import shared_dir
+
 
 def publish_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None,
                   fmt: str = "parquet") -> None:
@@ -21,6 +25,14 @@ def publish_table(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     writer.save(path)
 
 
+def side_table(df: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:
+    """Write a job's side table below ``output_dir`` (default: a new shared folder) and continue from that copy."""
+    root = output_dir or shared_dir(df.sparkSession, f"{name}-{uuid.uuid4().hex[:8]}")
+    path = os.path.join(root, name)
+    publish_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; other partitions stay untouched."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -45,12 +57,20 @@ def snapshot_results(df: DataFrame, path: str, run_date, keep_days: int = 3) ->
     day number; each run overwrites its own slot with dynamic partition
     overwrite, which replaces the copy from ``keep_days + 1`` days earlier.
     Reruns of one date overwrite the same slot, so they are idempotent.
+    After days without a run, slots that still hold an expired copy are
+    overwritten with an empty one.
     """
+    spark = df.sparkSession
     day = dt.date.fromisoformat(str(run_date))
     slot = (day - dt.date(1970, 1, 1)).days % (keep_days + 1)
     (df.withColumn("run_date", F.lit(str(day)).cast("date")).withColumn("slot", F.lit(slot))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("slot").parquet(path))
+    copies = spark.read.parquet(path)
+    expired = copies.filter(F.col("run_date") < F.lit(str(day - dt.timedelta(days=keep_days))).cast("date"))
+    empty = spark.createDataFrame([], copies.drop("slot").schema)
+    for row in expired.select("slot").distinct().collect():
+        empty.write.mode("overwrite").parquet(os.path.join(path, f"slot={row.slot}"))
 
 
 def read_snapshots(spark: SparkSession, path: str, as_of, keep_days: int = 3) -> DataFrame:

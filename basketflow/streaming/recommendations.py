@@ -5,13 +5,13 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.functions.frames import materialise
-
 from basketflow.operators import cleaning, features, recommend
 from basketflow.session import shared_dir
+from basketflow.sources.sinks import side_table
 from basketflow.sources.tables import ORDER_LINES
 from basketflow.streaming.common import file_stream, path_exists, write_batch
 
@@ -23,40 +23,33 @@ def item_based_over(lines_raw: DataFrame, n: int = 5) -> DataFrame:
     return recommend.item_based_recommend(matrix, recommend.item_neighbours(pairs), n)
 
 
-def _refresh_batch(spark: SparkSession, lines_path: str, results_path: str):
-    """foreachBatch body: store new lines once, recompute every customer seen in the batch.
-
-    Replayed line ids are dropped against all earlier batches; results are
-    written per batch id, so a replayed batch overwrites its own output.
-    """
+def _store_batch(spark: SparkSession, lines_path: str):
+    """foreachBatch body: keep each new line once, in a partition that a replayed batch overwrites."""
     def run(batch: DataFrame, batch_id: int) -> None:
         new = batch.dropDuplicates(["line_id"])
         if path_exists(spark, lines_path):
             prior = spark.read.parquet(lines_path).filter(F.col("batch_id") < batch_id).select("line_id")
             new = new.join(prior, "line_id", "left_anti")
         write_batch(new.withColumn("batch_id", F.lit(batch_id)), lines_path, ["batch_id"])
-        seen = (batch.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct())
-        all_lines = spark.read.parquet(lines_path).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        recs = item_based_over(all_lines).join(seen, "customer_id", "left_semi")
-        write_batch(recs.withColumn("batch_id", F.lit(batch_id)), results_path, ["batch_id"])
     return run
 
 
 def recommendation_stream_refresh(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Drain the purchase stream, refreshing item-based lists of customers seen in each micro-batch.
+    """Drain the purchase stream, then refresh the item-based lists of its customers over all lines.
 
-    Returns, per customer, the rows of the latest batch that recomputed it.
+    A new line can change what goes with an item for everyone who buys it, so
+    lists are made once after the drain and not per micro-batch; a customer
+    left without recommendations loses the old list.  A stopped run goes on
+    from the stream's checkpoint.
     """
     state_dir = state_dir or shared_dir(spark, f"rec-stream-{uuid.uuid4().hex[:8]}")
     lines_path = os.path.join(state_dir, "lines")
-    results_path = os.path.join(state_dir, "results")
-    stream = file_stream(spark, data_dir, "order_lines", ORDER_LINES)
-    query = (stream.writeStream.foreachBatch(_refresh_batch(spark, lines_path, results_path))
+    query = (file_stream(spark, data_dir, "order_lines", ORDER_LINES)
+             .writeStream.foreachBatch(_store_batch(spark, lines_path))
              .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    if not path_exists(spark, results_path):
+    if not path_exists(spark, lines_path):
         return spark.createDataFrame([], "customer_id long, rank int, item string, score double")
-    res = spark.read.parquet(results_path)
-    latest = res.withColumn("_last", F.max("batch_id").over(Window.partitionBy("customer_id")))
-    return latest.filter(F.col("batch_id") == F.col("_last")).select("customer_id", "rank", "item", "score")
+    recs = item_based_over(spark.read.parquet(lines_path).drop("batch_id"))
+    return side_table(recs.select("customer_id", "rank", "item", "score"), "results", state_dir)
