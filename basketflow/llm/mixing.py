@@ -3,24 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketflow.llm.storage import stored
+from basketflow.llm.tokens import token_count
+
 OTHER = "other"
-# Topics by what a text holds; the first that matches counts.
+# Topics by what a text holds; the first that matches counts. Only texts with one of the parts (in lower case) can match
+# the pattern, and parts are found much faster than patterns; without parts, every text is searched.
 TOPICS = [
-    ("legal", r"[Ll]icen[sc]e|[Cc]opyright|[Rr]ights reserved"),
-    ("contact", r"@[\w-]+\.\w|\d[\d ()-]{8,}\d"),
+    ("legal", ("licen", "copyright", "rights reserved"), r"(?i)\b(?:licen[sc]ed?|copyright|rights reserved)\b"),
+    ("contact", ("@",), r"[\w.+-]@[\w-]+\.\w"),
+    ("contact", (), r"\d[\d ()-]{8,}\d"),
 ]
 
 
 def topic(text: Column) -> Column:
     """The first of ``TOPICS`` whose pattern the text matches, else "other"."""
     found = F.lit(OTHER)
-    for name, pattern in reversed(TOPICS):
-        found = F.when(text.rlike(pattern), name).otherwise(found)
+    for name, parts, pattern in reversed(TOPICS):
+        matches = text.rlike(pattern)
+        if parts:
+            matches = reduce(or_, (F.lower(text).contains(part) for part in parts)) & matches
+        found = F.when(matches, name).otherwise(found)
     return found
 
 
@@ -48,20 +58,20 @@ def rake(tokens: np.ndarray, targets: list[np.ndarray], size: float, rounds: int
 
 
 def words_in(text: Column) -> Column:
-    """Blanks and line breaks plus one: the words of ordinary text, without a pattern search."""
-    text = F.coalesce(text, F.lit(""))
-    plain = F.replace(F.replace(text, F.lit(" ")), F.lit("\n"))
-    return F.when(text == "", 0).otherwise(1 + F.octet_length(text) - F.octet_length(plain)).cast("long")
+    """The number of runs between white space."""
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
 
 
-def tempered_targets(docs: DataFrame, columns: list[str], power: float = 0.7, least_share: float = 0.01) -> dict[str, dict[str, float]]:
+def tempered_targets(docs: DataFrame, columns: list[str], power: float = 0.7, least_share: float = 0.01,
+                     tokens: str | None = None) -> dict[str, dict[str, float]]:
     """Target shares that lie between today's and equal ones: each share to a power below 1, then scaled to sum to 1.
 
     Values with less than ``least_share`` of the tokens aren't named and are
-    pooled, so each column names at most 1 / ``least_share`` values.
+    pooled, so each column names at most 1 / ``least_share`` values. ``tokens``
+    names a column with each document's tokens; without it, words are counted.
     """
     rows = docs.select(*(F.col(c).cast("string").alias(c) if c in docs.columns else topic(F.coalesce("text", F.lit(""))).alias(c)
-                         for c in columns), words_in(F.col("text")).alias("n"))
+                         for c in columns), (F.col(tokens) if tokens else words_in(F.col("text"))).alias("n"))
     sums = rows.groupingSets([[F.col(c)] for c in columns], *columns).agg(
         F.sum("n").alias("n"), F.grouping_id().alias("set"))
     shares = (sums.withColumn("share", F.col("n") / F.greatest(F.sum("n").over(Window.partitionBy("set")), F.lit(1)))
@@ -77,32 +87,31 @@ def tempered_targets(docs: DataFrame, columns: list[str], power: float = 0.7, le
 
 
 def mix_to_targets(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], sample_share: float = 0.6,
-                   seed: int = 7) -> DataFrame:
+                   seed: int = 7, tokens: str | None = None) -> DataFrame:
     """Sample ``docs`` so that token shares follow ``targets``: a share for each named value of each column.
 
     Values that aren't named, nulls included, share what the named ones leave.
     Each document is kept with its cell's probability, so that ``sample_share``
     of all tokens is expected. A hash of doc_id and text decides, so runs agree
-    and repeated rows stay or go together. Adds ``n_tokens``
-    (words) and ``probability``, replacing such columns; an empty table stays
-    empty. A column named ``topic`` that is missing is derived from the text.
+    and repeated rows stay or go together. Adds ``n_tokens`` (the column that
+    ``tokens`` names, or else the words) and ``probability``, replacing such
+    columns; an empty table stays empty. A column named ``topic`` that is missing is derived from the text.
     """
     kept = docs.columns
-    rows = docs.drop("n_tokens", "probability")
+    rows = docs.withColumn("n_tokens", F.col(tokens) if tokens else words_in(F.col("text"))).drop("probability")
     if "topic" in targets and "topic" not in docs.columns:
         rows = rows.withColumn("topic", topic(F.coalesce("text", F.lit(""))))
     values = {column: [*shares, None] for column, shares in targets.items()}
     codes = {column: _code(column, list(shares)) for column, shares in targets.items()}
-    rows = rows.withColumn("n_tokens", words_in(F.col("text")))
     # One row for each combination of named values: as many as the targets name, whatever the data.
     cells = rows.groupBy(*(code.alias(f"cell_{i}") for i, code in enumerate(codes.values()))).agg(F.sum("n_tokens").alias("n")).collect()
-    tokens = np.zeros([len(v) for v in values.values()])
+    held = np.zeros([len(v) for v in values.values()])
     for cell in cells:
-        tokens[tuple(cell[:-1])] = cell["n"]
+        held[tuple(cell[:-1])] = cell["n"]
     shares = [np.array([*s.values(), max(0.0, 1 - sum(s.values()))]) for s in targets.values()]
-    probability = rake(tokens, shares, sample_share * tokens.sum()) / np.maximum(tokens, 1)
+    probability = rake(held, shares, sample_share * held.sum()) / np.maximum(held, 1)
     place = F.lit(0)
-    for code, size in zip(codes.values(), tokens.shape, strict=True):
+    for code, size in zip(codes.values(), held.shape, strict=True):
         place = place * size + code
     chance = F.get(F.array(*(F.lit(float(p)) for p in probability.ravel())), place)
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) / float(1 << 52)
@@ -110,6 +119,18 @@ def mix_to_targets(docs: DataFrame, targets: Mapping[str, Mapping[str, float]],
     return out.select(*dict.fromkeys([*(c for c in kept if c in out.columns), *out.columns]))
 
 
+def temper_mixture(docs: DataFrame, columns: list[str], tokenizer_file: str) -> DataFrame:
+    """Sample ``docs`` so that large values of each column weigh less, by the tokens that the tokenizer makes of each text.
+
+    Texts are read once, for their tokens and topic. See ``tempered_targets`` and ``mix_to_targets``.
+    """
+    rows = docs.withColumn("n_tokens", token_count(F.col("text"), tokenizer_file))
+    if "topic" in columns and "topic" not in docs.columns:
+        rows = rows.withColumn("topic", topic(F.coalesce("text", F.lit(""))))
+    rows = stored(rows)
+    return mix_to_targets(rows, tempered_targets(rows, columns, tokens="n_tokens"), tokens="n_tokens")
+
+
 def _code(column: str, named: list[str]) -> Column:
     """The place of a row's value among the named ones; all others come last."""
     found = F.lit(len(named))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketflow.llm.jaccard_join import jaccard_components
 from basketflow.llm.license_scan import license_summary, scan_licenses
 from basketflow.llm.line_rules import apply_line_rules
-from basketflow.llm.mixing import mix_to_targets, tempered_targets
+from basketflow.llm.mixing import temper_mixture
 from basketflow.llm.neighbours import nearest_neighbours
 from basketflow.llm.packing import pack_documents
 from basketflow.llm.quality import fit_quality, with_quality_score
@@ -73,6 +73,6 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sample of the documents in which large sources, languages and topics weigh less than in the table."""
-    docs = read_table(spark, data_dir, "documents")
-    return mix_to_targets(docs, tempered_targets(docs, MIXED_COLUMNS)).select(
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return temper_mixture(read_table(spark, data_dir, "documents"), MIXED_COLUMNS, tokenizer).select(
         "doc_id", "source", "lang", "topic", "n_tokens", "probability")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
+from functools import cache
 from unicodedata import is_normalized
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 KNOWN_WORDS = 400_000
 
@@ -89,3 +91,21 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
                     "ids": pa.array(ids, pa.binary())})
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, piece int, start long, length long, ids binary")
+
+
+@cache
+def _counter(tokenizer_file: str) -> WordTokens:
+    return WordTokens(tokenizer_file)
+
+
+def _count(texts: pa.Array, tokenizer_file: str) -> pa.Array:
+    tokens = _counter(tokenizer_file)
+    return pa.array([len(tokens.encode(text.as_py())) // 4 for text in texts], pa.int64())
+
+
+def token_count(text: Column, tokenizer_file: str) -> Column:
+    """The number of tokens of each text, without an end token; 0 for null. See ``WordTokens`` for the tokenizers it takes."""
+    def run(texts: pa.Array) -> pa.Array:
+        return _count(texts, tokenizer_file)
+
+    return F.arrow_udf(run, "long")(text)

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from basketflow.llm import chat
 from basketflow.llm.license_scan import license_summary, scan_licenses
 from basketflow.llm.line_rules import apply_line_rules
-from basketflow.llm.mixing import mix_to_targets, rake, tempered_targets
+from basketflow.llm.mixing import mix_to_targets, rake, temper_mixture, tempered_targets, topic, words_in
 from basketflow.llm.neighbours import nearest_neighbours
 from basketflow.llm.packing import pack_documents
 from basketflow.llm.quality import fit_boosted_trees, fit_quality, with_quality_score
 from basketflow.llm.sharding import shard_documents
+from basketflow.llm.tokens import token_count
 from tests.llm.rows import made_up_documents, no_documents
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -177,3 +178,18 @@ def test_mixing_moves_shares_towards_the_targets(spark, sf_dir):
     made_up = made_up_documents(spark)
     assert mix_to_targets(made_up, tempered_targets(made_up, ["source", "lang", "topic"])).columns[:len(made_up.columns)] == made_up.columns
     assert mix_to_targets(no_documents(spark), tempered_targets(no_documents(spark), ["lang"])).count() == 0
+
+
+def test_mixing_weighs_by_tokens_and_finds_topics_in_any_case(spark):
+    from tokenizers import Tokenizer
+
+    texts = ["a\tb\nc", "x        =        1", "ALL RIGHTS RESERVED", "our licences", "copyrighted", "LICENSE", "write to a.b@c.de", "我们今天去公园散步" * 20, "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = docs.select(words_in(F.col("text")), topic(F.coalesce("text", F.lit("")))).collect()
+    assert [tuple(r) for r in found] == [(3, "other"), (3, "other"), (3, "legal"), (2, "other"), (1, "other"), (1, "legal"), (3, "contact"),
+                                         (1, "other"), (0, "other"), (0, "other")]
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    sizes = {i: len(tokenizer.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
+    counted = docs.select("doc_id", token_count(F.col("text"), TOKENIZER)).collect()
+    assert dict(map(tuple, counted)) == sizes and sizes[7] > 20
+    assert {r["doc_id"]: r["n_tokens"] for r in temper_mixture(docs, ["topic"], TOKENIZER).collect()}.items() <= sizes.items()
