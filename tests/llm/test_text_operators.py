@@ -193,3 +193,13 @@ def test_mixing_weighs_by_tokens_and_finds_topics_in_any_case(spark):
     counted = docs.select("doc_id", token_count(F.col("text"), TOKENIZER)).collect()
     assert dict(map(tuple, counted)) == sizes and sizes[7] > 20
     assert {r["doc_id"]: r["n_tokens"] for r in temper_mixture(docs, ["topic"], TOKENIZER).collect()}.items() <= sizes.items()
+
+
+def test_every_small_source_gets_its_own_share(spark):
+    # 150 sources, none with 1% of the words; every third has four times the documents of the others.
+    rows = [(1000 * s + d, f"w{s} " * 20, f"s{s}") for s in range(150) for d in range(40 if s % 3 == 0 else 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    targets = tempered_targets(docs, ["source"])
+    assert targets["source"].count() == 150
+    chance = {r["source"]: r["probability"] for r in mix_to_targets(docs, targets, 0.5).collect()}
+    assert np.isclose(chance["s1"] / chance["s0"], 4 ** 0.3)
