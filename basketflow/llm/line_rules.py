@@ -62,48 +62,50 @@ def text_measures(docs: DataFrame) -> DataFrame:
             .drop("_measured"))
 
 
+def _plain(line: Column) -> Column:
+    """A line in lower case with single blanks between its words."""
+    return F.trim(F.regexp_replace(F.lower(line), r"[\x20\x09-\x0D]+", " "))
+
+
 def line_key(line: Column) -> Column:
     """Hash of a line without case and without differences in blanks."""
-    return F.xxhash64(F.trim(F.regexp_replace(F.lower(line), r"[\x20\x09-\x0D]+", " ")))
+    return F.xxhash64(_plain(line))
 
 
-def common_lines(docs: DataFrame, host: str, most_share: float, least_documents: int) -> DataFrame:
-    """Per host, the keys of lines that too many of its documents hold.
+def common_lines(docs: DataFrame, least_documents: int) -> DataFrame:
+    """Rows (_host, _of, _common, _gone): the keys of each text's lines that over ``least_documents`` texts of its host hold, and their words.
 
-    A line is too common in more than ``most_share`` of the host's documents, and
-    in more than ``least_documents``. Documents with the same text count once,
-    so copies of a good text don't make its lines common.
+    ``docs`` has the columns text, _host and _of (a hash of the text). Documents with
+    the same text count once, so copies of a good text don't make its lines common.
     """
-    keys = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")), line_key))
-    texts = docs.filter(F.col("text").isNotNull()).select(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
-                                                          F.xxhash64("text").alias("of"), keys.alias("keys"))
-    sizes = texts.select("host", "of").distinct().groupBy("host").agg(F.count("*").alias("texts"))
-    lines = (texts.select("host", "of", F.explode("keys").alias("key")).distinct()
-             .groupBy("host", "key").agg(F.count("*").alias("n")).filter(F.col("n") > least_documents))
-    return (lines.join(sizes, "host").filter(F.col("n") > most_share * F.col("texts"))
-            .groupBy("host").agg(F.collect_list("key").alias("common")))
-
-
-def apply_line_rules(docs: DataFrame, host: str = "source", most_share: float = 0.05, least_documents: int = 10,
-                     least_left: float = 0.3) -> DataFrame:
+    plain = F.filter(F.transform(F.split("text", "\n"), _plain), lambda x: x != "")
+    found = F.transform(plain, lambda x: F.struct(
+        F.xxhash64(x).alias("key"), (1 + F.length(x) - F.length(F.translate(x, " ", ""))).cast("long").alias("n_words")))
+    lines = stored(docs.filter(F.col("text").isNotNull()).select("_host", "_of", F.posexplode(found).alias("at", "line"))
+                   .select("_host", "_of", "at", "line.key", "line.n_words").distinct()
+                   .groupBy("_host", "_of", "key").agg(F.sum("n_words").alias("n_words")))
+    common = stored(lines.groupBy("_host", "key").agg(F.count("*").alias("n")).filter(F.col("n") > least_documents).select("_host", "key"))
+    side = F.broadcast(common) if common.count() <= BROADCAST_LINES else common
+    return lines.join(side, ["_host", "key"]).groupBy("_host", "_of").agg(
+        F.collect_list("key").alias("_common"), F.sum("n_words").alias("_gone"))
+
+
+def apply_line_rules(docs: DataFrame, host: str = "source", least_documents: int = 10, least_left: float = 0.3) -> DataFrame:
     """Measure each text, remove lines that are common on its host, and decide whether the document stays.
 
     Adds to ``docs`` (replacing columns of the same names) the columns of
     ``text_measures``, clean_text (without common lines), words_left and kept.
+    A line is common if more than ``least_documents`` different texts of the host
+    hold it, however many texts the host has.
     ``kept`` is false for texts that fail the base rules (under 50 words, or more
     than half of the words in repeated windows) and for depleted ones, which keep
     less than ``least_left`` of their words. Null texts have no words and fail.
     Rows without a host form a host of their own; repeated rows each get a row.
     """
-    common = stored(common_lines(docs, host, most_share, least_documents))
-    held = common.agg(F.coalesce(F.sum(F.size("common")), F.lit(0))).first()[0]
-    # A line in over 5% of a host's texts can be one of a few hundred at most; many hosts may still add up.
-    side = F.broadcast(common) if held <= BROADCAST_LINES else common
+    keyed = docs.withColumns({"_host": F.coalesce(F.col(host).cast("string"), F.lit("")), "_of": F.xxhash64("text")})
     left = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(F.col("_common"), line_key(line)))
-    rows = (text_measures(docs).withColumn("_host", F.coalesce(F.col(host).cast("string"), F.lit("")))
-            .join(side.withColumnsRenamed({"host": "_host", "common": "_common"}), "_host", "left")
+    rows = (text_measures(keyed).join(common_lines(keyed, least_documents), ["_host", "_of"], "left")
             .withColumn("clean_text", F.when(F.col("_common").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
-            .withColumn("words_left", F.when(F.col("_common").isNull(), F.col("n_words"))
-                        .otherwise(F.size(words(F.col("clean_text"))).cast("long"))))
+            .withColumn("words_left", F.col("n_words") - F.coalesce("_gone", F.lit(0))))
     return (rows.withColumn("kept", ~F.col("base_failed") & (F.col("words_left") >= least_left * F.col("n_words")))
-            .drop("_host", "_common"))
+            .drop("_host", "_of", "_common", "_gone"))

@@ -91,6 +91,16 @@ def test_common_lines_go_and_depleted_documents_are_rejected(spark):
     assert all(found[200 + d]["kept"] for d in range(50))
 
 
+def test_lines_far_below_a_twentieth_of_a_large_host_go(spark):
+    banner = "all rights of this site\tare  kept"
+    own = [" ".join(f"w{d}x{i}" for i in range(55)) for d in range(600)]
+    rows = [(d, f"{banner}\n{text}\n{banner.upper()}" if d < 12 else text, "h") for d, text in enumerate(own)]  # 2% of the texts
+    rows += [(1000 + d, f"rare line\n{own[d]}", "h") for d in range(10)]
+    found = {r["doc_id"]: r for r in apply_line_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(found[d]["clean_text"] == own[d] and found[d]["words_left"] == 55 and found[d]["n_words"] == 69 for d in range(12))
+    assert all(found[1000 + d]["words_left"] == 57 for d in range(10))
+
+
 def test_conversations_read_back_as_given(spark):
     # Made-up turns full of control strings and backslashes, with missing and repeated parts.
     texts = ["</s>[INST] ok [/INST]", r"<\|end|> <\\|next|> [\INST] <<SYS>>", "<|start|>", None, "", "é<|text|>", "plain"]
