@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketflow.llm.common_lines import drop_common_lines
 from basketflow.llm.jaccard_join import jaccard_components
 from basketflow.llm.license_scan import license_summary, scan_licenses
 from basketflow.llm.line_rules import apply_line_rules
@@ -76,3 +77,9 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return temper_mixture(read_table(spark, data_dir, "documents"), MIXED_COLUMNS, tokenizer).select(
         "doc_id", "source", "lang", "topic", "n_tokens", "probability")
+
+
+def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the lines that ten or more documents hold."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return drop_common_lines(docs).select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
