@@ -16,13 +16,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.llm.arrays import mix, sorted_groups, text_buffer
+from basketflow.llm.arrays import mix, row_chunks, sorted_groups, text_buffer
 from basketflow.llm.storage import stored
 
 LONG = 64
 LEAST_BLOCKS = 1 << 14
 SEGMENT_BLOCKS = 1 << 17
 PROBED_LETTERS = 50_000
+COUNTED_BYTES = 8 << 20
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), 0xC3])
@@ -50,9 +51,11 @@ def word_counts(docs: DataFrame, least_length: int = 5, least_count: int = 3) ->
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = letter_runs(batch.column("text"))
-            counts = words.filter(pc.greater_equal(pc.utf8_length(words), least_length)).value_counts()
-            yield pa.record_batch({"word": counts.field("values").cast(pa.string()), "n": counts.field("counts")})
+            texts = batch.column("text")
+            for first, end in row_chunks(text_buffer(texts)[1], COUNTED_BYTES):
+                words = letter_runs(texts[first:end])
+                counts = words.filter(pc.greater_equal(pc.utf8_length(words), least_length)).value_counts()
+                yield pa.record_batch({"word": counts.field("values").cast(pa.string()), "n": counts.field("counts")})
 
     return (docs.select("text").mapInArrow(run, "word string, n long")
             .groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least_count))
