@@ -135,8 +135,9 @@ def drop_common_lines(docs: DataFrame, least_documents: int = 10, keep_first: bo
                   .withColumn("suspected", F.size("suspects") > 0))
     suspects = rows.filter("suspected").select("row", "given.doc_id", F.explode("suspects").alias("s")).select("row", "doc_id", "s.*")
     place = F.struct("doc_id", "row", "line")
-    common = (suspects.groupBy("key").agg(F.count_if("first").alias("n"), F.min(place).alias("place"))
-              .filter(F.col("n") >= least_documents).select("key", "place"))
+    # Written out, so that the join below reads both sides from plain shuffles and Spark can split the rows of a very common line.
+    common = stored(suspects.groupBy("key").agg(F.count_if("first").alias("n"), F.min(place).alias("place"))
+                    .filter(F.col("n") >= least_documents).select("key", "place"))
     gone = suspects.join(common, "key")
     if keep_first:
         gone = gone.filter((F.col("row") != F.col("place.row")) | (F.col("line") != F.col("place.line")))
