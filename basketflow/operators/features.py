@@ -7,9 +7,9 @@ tenth of all lines) contributes at most one row per day or item to a window.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions.frames import attach_scalars
@@ -219,3 +219,9 @@ def fill_months(df: DataFrame, keys: Sequence[str], start, end, period_col: str
     months = month_keys(start, end)
     return (df.select(*keys).distinct()
             .withColumn(period_col, F.explode(F.array(*[F.lit(m) for m in months]))))
+
+
+def encode_category(column: Column, codes: Mapping[str, str | int]) -> Column:
+    """The code of each listed value as text; other values stay as they are."""
+    listed = F.create_map(*[F.lit(str(x)) for pair in codes.items() for x in pair]) if codes else F.lit(None).cast("map<string,string>")
+    return F.coalesce(F.try_element_at(listed, column), column)

@@ -11,19 +11,50 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketflow.functions.frames import top_n
+from basketflow.functions.frames import attach_scalars, materialise, top_n
+
+
+def _day_columns(valid: Column) -> list[Column]:
+    """Amount, and the store and channel of the earliest line, over the valid lines of a group."""
+    line = F.struct("order_ts", "line_id", "store_id", "channel")
+    return [F.sum(F.when(valid, F.col("amount"))).alias("amount"), F.min(F.when(valid, line)).alias("_first")]
 
 
 def customer_days(lines: DataFrame) -> DataFrame:
-    """Distinct (customer_id, order_date) with the day's amount."""
-    return lines.groupBy("customer_id", "order_date").agg(F.sum("amount").alias("amount"))
+    """One row per (customer_id, order_date): the day's amount, and the store and channel of its earliest line."""
+    return (lines.groupBy("customer_id", "order_date").agg(*_day_columns(F.lit(True)))
+            .select("customer_id", "order_date", "amount", "_first.store_id", "_first.channel"))
+
 
+def valid_customer_days(conformed: DataFrame, max_daily: int = 6, period: int = 1) -> DataFrame:
+    """``customer_days`` of the customers that the forecast models use, in one pass over all lines.
 
-def date_bounds(lines: DataFrame) -> tuple[dt.date, dt.date]:
-    row = lines.agg(F.min("order_date").alias("a"), F.max("order_date").alias("b")).first()
+    Leaves out customers with a line that has no category, lines with negative
+    amounts, and customers who order ``max_daily`` times on a day or buy on every
+    ``period``-th day of the data's span. Lines are summed by order and by day
+    before anything is grouped by customer, so no account is too large for a task.
+    """
+    valid = F.col("amount") >= 0
+    by_order = conformed.groupBy("customer_id", "order_date", "order_id").agg(
+        F.bool_or(F.col("category_id").isNull()).alias("_unclear"), *_day_columns(valid))
+    by_day = by_order.groupBy("customer_id", "order_date").agg(
+        F.bool_or("_unclear").alias("_unclear"), F.sum("amount").alias("amount"), F.min("_first").alias("_first"),
+        F.count("_first").alias("_orders"))
+    whole = Window.partitionBy("customer_id")
+    days = (by_day.withColumns({"_unclear": F.bool_or("_unclear").over(whole), "_busiest": F.max("_orders").over(whole),
+                                "_days": F.count_if(F.col("_orders") > 0).over(whole)})
+            .filter(~F.col("_unclear") & (F.col("_orders") > 0)).transform(materialise))
+    span = days.agg(F.datediff(F.max("order_date"), F.min("order_date")).alias("_span"))
+    usual = (F.col("_busiest") < max_daily) & (F.col("_days") < F.floor(F.col("_span") / F.lit(period)))
+    return (attach_scalars(days, span).filter(usual)
+            .select("customer_id", "order_date", "amount", "_first.store_id", "_first.channel"))
+
+
+def date_bounds(days: DataFrame) -> tuple[dt.date, dt.date]:
+    row = days.agg(F.min("order_date").alias("a"), F.max("order_date").alias("b")).first()
     return row["a"], row["b"]
 
 
@@ -55,6 +86,21 @@ def next_purchase_label(days: DataFrame, split, horizon: int = 150, bucket: int
                       bucket_class(d, horizon, bucket).alias("class"))
 
 
+def repeat_features(days: DataFrame, as_of) -> DataFrame:
+    """Features at ``as_of`` of customers with at least two purchase days: r, f, m, gap_mean and gap_sd.
+
+    ``days`` has one row per customer and purchase day, so one aggregate after the gap window gives them all.
+    """
+    cut = F.lit(as_of).cast("date")
+    by_day = Window.partitionBy("customer_id").orderBy("order_date")
+    gap = F.datediff("order_date", F.lag("order_date").over(by_day))
+    return (days.filter(F.col("order_date") <= cut).withColumn("_gap", gap).groupBy("customer_id")
+            .agg(F.datediff(cut, F.max("order_date")).cast("int").alias("r"), F.count(F.lit(1)).cast("int").alias("f"),
+                 F.sum("amount").alias("m"), F.bround(F.avg("_gap"), 0).cast("int").alias("gap_mean"),
+                 F.bround(F.coalesce(F.stddev_samp("_gap"), F.lit(0.0)), 0).cast("int").alias("gap_sd"))
+            .filter(F.col("f") >= 2))
+
+
 def backward_splits(first: dt.date, last: dt.date, back: int = 60, step: int = 50, margin: int = 60) -> list[dt.date]:
     out = []
     s = last - dt.timedelta(days=back)
@@ -64,7 +110,7 @@ def backward_splits(first: dt.date, last: dt.date, back: int = 60, step: int = 5
     return out
 
 
-def backward_samples(lines: DataFrame, back: int = 60, step: int = 50, horizon: int = 150,
+def backward_samples(days: DataFrame, back: int = 60, step: int = 50, horizon: int = 150,
                      bucket: int = 30) -> DataFrame:
     """One sample per repeat customer at the latest backward split where they qualify.
 
@@ -72,9 +118,8 @@ def backward_samples(lines: DataFrame, back: int = 60, step: int = 50, horizon:
     last purchase day is > s, so the latest qualifying split is picked from
     the split list by those two dates alone.
     """
-    first, last = date_bounds(lines)
+    first, last = date_bounds(days)
     splits = backward_splits(first, last, back, step)
-    days = customer_days(lines)
     w = Window.partitionBy("customer_id").orderBy("order_date")
     gapped = days.withColumn("gap_days", F.datediff("order_date", F.lag("order_date").over(w))) \
         .withColumn("_n", F.row_number().over(w))
@@ -82,7 +127,7 @@ def backward_samples(lines: DataFrame, back: int = 60, step: int = 50, horizon:
         F.min(F.when(F.col("_n") == 2, F.col("order_date"))).alias("_second"),
         F.max("order_date").alias("_last"))
     if not splits:
-        return lines.sparkSession.createDataFrame(
+        return days.sparkSession.createDataFrame(
             [], "customer_id long, split_date date, r int, f int, m long, gap_mean int, gap_sd int, d int, class int")
     split_arr = F.array(*[F.lit(s) for s in splits])
     chosen = bounds.withColumn("split_date", F.array_max(F.filter(
@@ -92,30 +137,17 @@ def backward_samples(lines: DataFrame, back: int = 60, step: int = 50, horizon:
     per = j.groupBy("customer_id", "split_date").agg(
         F.max(F.when(before, F.col("order_date"))).alias("_lb"),
         F.min(F.when(~before, F.col("order_date"))).alias("_fa"),
-        F.count_if(before).cast("int").alias("f"),
+        F.count_if(before).cast("int").alias("f"), F.sum(F.when(before, F.col("amount"))).alias("m"),
         F.avg(F.when(before, F.col("gap_days"))).alias("_gm"),
         F.stddev_samp(F.when(before, F.col("gap_days"))).alias("_gs"))
-    money = (lines.join(chosen.select("customer_id", "split_date"), "customer_id")
-             .filter(F.col("order_date") <= F.col("split_date"))
-             .groupBy("customer_id").agg(F.sum("amount").alias("m")))
     d = F.datediff("_fa", "_lb")
-    return (per.join(money, "customer_id")
-            .select("customer_id", "split_date", F.datediff("split_date", "_lb").cast("int").alias("r"), "f", "m",
-                    F.bround("_gm", 0).cast("int").alias("gap_mean"),
-                    F.bround(F.coalesce("_gs", F.lit(0.0)), 0).cast("int").alias("gap_sd"),
-                    d.cast("int").alias("d"), bucket_class(d, horizon, bucket).alias("class")))
-
-
-def first_day_features(lines: DataFrame) -> DataFrame:
-    """Per customer and day: summed amount and the store and channel of the day's earliest line."""
-    earliest = F.min(F.struct("order_ts", "line_id", "store_id", "channel"))
-    return (lines.groupBy("customer_id", "order_date")
-            .agg(F.sum("amount").alias("day_amount"), earliest.alias("_e"))
-            .select("customer_id", "order_date", "day_amount", F.col("_e.store_id").alias("store_id"),
-                    F.col("_e.channel").alias("channel")))
+    return per.select("customer_id", "split_date", F.datediff("split_date", "_lb").cast("int").alias("r"), "f", "m",
+                      F.bround("_gm", 0).cast("int").alias("gap_mean"),
+                      F.bround(F.coalesce("_gs", F.lit(0.0)), 0).cast("int").alias("gap_sd"),
+                      d.cast("int").alias("d"), bucket_class(d, horizon, bucket).alias("class"))
 
 
-def first_purchase_samples(lines: DataFrame, offset: int = 20, step: int = 14, horizon: int = 150,
+def first_purchase_samples(days: DataFrame, offset: int = 20, step: int = 14, horizon: int = 150,
                            bucket: int = 30) -> DataFrame:
     """Samples at the earliest forward split with one purchase day on or before it and one after.
 
@@ -123,13 +155,12 @@ def first_purchase_samples(lines: DataFrame, offset: int = 20, step: int = 14, h
     split falls on or after the first purchase day; it qualifies when it is
     before the second purchase day and not after the last data date.
     """
-    first, last = date_bounds(lines)
+    first, last = date_bounds(days)
     start = first + dt.timedelta(days=offset)
-    days = first_day_features(lines)
     w = Window.partitionBy("customer_id").orderBy("order_date")
     ranked = days.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= 2)
     per = ranked.groupBy("customer_id").agg(
-        F.min(F.when(F.col("_n") == 1, F.struct("order_date", "day_amount", "store_id", "channel"))).alias("_f"),
+        F.min(F.when(F.col("_n") == 1, F.struct("order_date", "amount", "store_id", "channel"))).alias("_f"),
         F.min(F.when(F.col("_n") == 2, F.col("order_date"))).alias("_second"))
     first_day = F.col("_f.order_date")
     j = F.greatest(F.ceil(F.datediff(first_day, F.lit(start)) / F.lit(step)), F.lit(0))
@@ -140,19 +171,18 @@ def first_purchase_samples(lines: DataFrame, offset: int = 20, step: int = 14, h
     d = F.datediff("_second", first_day)
     return out.select("customer_id", "split_date", F.datediff("split_date", first_day).cast("int").alias("r"),
                       d.cast("int").alias("d"), bucket_class(d, horizon, bucket).alias("class"),
-                      F.col("_f.day_amount").alias("first_amount"), F.col("_f.store_id").alias("store_id"),
+                      F.col("_f.amount").alias("first_amount"), F.col("_f.store_id").alias("store_id"),
                       F.col("_f.channel").alias("channel"))
 
 
-def single_purchase_features(lines: DataFrame, as_of) -> DataFrame:
+def single_purchase_features(days: DataFrame, as_of) -> DataFrame:
     """m, r, store and channel for customers with exactly one purchase day on or before ``as_of``."""
     cut = F.lit(as_of).cast("date")
-    days = first_day_features(lines.filter(F.col("order_date") <= cut))
-    per = days.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"),
-                                          F.min(F.struct("order_date", "day_amount", "store_id", "channel")).alias("_f"))
+    per = days.filter(F.col("order_date") <= cut).groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"),
+                                          F.min(F.struct("order_date", "amount", "store_id", "channel")).alias("_f"))
     return (per.filter(F.col("_n") == 1)
             .select("customer_id", F.col("_f.order_date").alias("purchase_date"),
-                    F.datediff(cut, "_f.order_date").cast("int").alias("r"), F.col("_f.day_amount").alias("m"),
+                    F.datediff(cut, "_f.order_date").cast("int").alias("r"), F.col("_f.amount").alias("m"),
                     F.col("_f.store_id").alias("store_id"), F.col("_f.channel").alias("channel")))
 
 
@@ -161,16 +191,16 @@ def period_lengths(first: dt.date, last: dt.date) -> list[int]:
     return list(range(1, weeks // 4))
 
 
-def activity_periods(lines: DataFrame, lengths: list[int] | None = None) -> DataFrame:
+def activity_periods(days: DataFrame, lengths: list[int] | None = None) -> DataFrame:
     """Distinct (customer, g, period) with a purchase; period 0 ends at the last data date."""
-    first, last = date_bounds(lines)
+    first, last = date_bounds(days)
     lengths = period_lengths(first, last) if lengths is None else lengths
     if not lengths:
-        return lines.sparkSession.createDataFrame([], "customer_id long, g int, period int")
+        return days.sparkSession.createDataFrame([], "customer_id long, g int, period int")
     # One partitioning by customer serves every later step: the (customer, g, period)
     # distinct and the per-(customer, g) windows need no further shuffle, and a
     # customer's rows are bounded by its purchase days times the number of lengths.
-    days = lines.select("customer_id", "order_date").distinct().repartition("customer_id")
+    days = days.select("customer_id", "order_date").distinct().repartition("customer_id")
     back = F.datediff(F.lit(last), "order_date")
     return (days.withColumn("g", F.explode(F.array(*[F.lit(g) for g in lengths])))
             .select("customer_id", F.col("g").cast("int").alias("g"),
@@ -178,12 +208,12 @@ def activity_periods(lines: DataFrame, lengths: list[int] | None = None) -> Data
             .distinct())
 
 
-def period_counts(lines: DataFrame, lengths: list[int] | None = None) -> DataFrame:
+def period_counts(days: DataFrame, lengths: list[int] | None = None) -> DataFrame:
     """Number of periods (oldest to 0) per period length g."""
-    first, last = date_bounds(lines)
+    first, last = date_bounds(days)
     lengths = period_lengths(first, last) if lengths is None else lengths
     rows = [(g, (last - first).days // (7 * g) + 1) for g in lengths]
-    return lines.sparkSession.createDataFrame(rows, "g int, periods int")
+    return days.sparkSession.createDataFrame(rows, "g int, periods int")
 
 
 def _runs(activity: DataFrame) -> DataFrame:

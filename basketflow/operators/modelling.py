@@ -15,6 +15,7 @@ from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, Li
                                        NaiveBayes, OneVsRest, RandomForestClassifier)
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler, VectorSizeHint
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -74,6 +75,33 @@ def fit_model(train: DataFrame, cols: Sequence[str], label: str, algorithm: str
     return Pipeline(stages=stages).fit(with_array_vector(train, array_col))
 
 
+def fit_regression(train: DataFrame, cols: Sequence[str], label: str, algorithm: str = "gbt", seed: int = 7) -> PipelineModel:
+    """Fit a regression of ``label`` on numeric columns: gbt, forest or linear.
+
+    Boosted trees never fit their own rows worse than the mean does: the first
+    tree starts from the mean, and each further one only lowers the squared error.
+    """
+    options = {"labelCol": label, "featuresCol": "features"}
+    models = {"gbt": lambda: GBTRegressor(maxDepth=4, maxIter=30, seed=seed, **options),
+              "forest": lambda: RandomForestRegressor(maxDepth=8, numTrees=50, seed=seed, **options),
+              "linear": lambda: LinearRegression(regParam=0.0, **options)}
+    return Pipeline(stages=[*feature_pipeline(cols, scale=False), models[algorithm]()]).fit(train)
+
+
+def regression_metrics(scored: DataFrame, actual: str, predicted: str) -> DataFrame:
+    """One row with the number of rows, R squared (null if all values are equal) and the mean absolute error."""
+    squared = F.sum((F.col(actual) - F.col(predicted)) * (F.col(actual) - F.col(predicted)))
+    spread = F.var_pop(actual) * F.count(F.lit(1))
+    return scored.agg(F.count(F.lit(1)).alias("rows"), F.when(spread > 0, 1 - squared / spread).alias("r2"),
+                      F.avg(F.abs(F.col(actual) - F.col(predicted))).alias("mean_error"))
+
+
+def balanced_folds(df: DataFrame, key: str, label: str, folds: int, seed: int = 0) -> DataFrame:
+    """Adds ``fold``: rows shuffled by a hash of ``key``, each label dealt evenly over the folds."""
+    ranked = row_positions(df.withColumn("_h", keyed_md5(key, seed)), ["_h", key], [label])
+    return ranked.withColumn("fold", (F.col("_pos") % folds).cast("int")).drop("_h", "_pos")
+
+
 def positive_score(model: PipelineModel, df: DataFrame, array_col: str | None = None) -> DataFrame:
     """Model output with ``score`` = probability of class 1 (or the raw prediction when none)."""
     out = model.transform(with_array_vector(df, array_col))

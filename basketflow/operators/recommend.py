@@ -8,6 +8,8 @@ so no customer, however large, produces more than a handful of pairs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -204,3 +206,11 @@ def refresh_recommendations(served: DataFrame, favourites: DataFrame, products:
               .filter(F.col("_fav").isNull()))
     return (top_n(marked, ["customer_id", "list_kind"], [F.col("rank")], None, "_new")
             .select("customer_id", "list_kind", "served_on", F.col("_new").alias("rank"), "product_id"))
+
+
+def ranks_to_long(table: DataFrame, lists: Sequence[str] = ("fav", "cfib", "cfub")) -> DataFrame:
+    """One row per filled column ``<list>_<rank>`` of a one-row-per-customer table: customer_id, list, rank, product_id."""
+    ranked = [c for c in table.columns if c.rpartition("_")[0] in lists and c.rpartition("_")[2].isdigit()]
+    name = F.split("_column", "_")
+    return (table.unpivot("customer_id", ranked, "_column", "product_id").filter(F.col("product_id").isNotNull())
+            .select("customer_id", name[0].alias("list"), name[1].cast("int").alias("rank"), "product_id"))

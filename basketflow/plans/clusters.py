@@ -138,6 +138,12 @@ def segmentation_job(spark: SparkSession, data_dir: str, output_dir: str | None
     return out
 
 
+def top_products_with_others(spark: SparkSession, data_dir: str, segments: str | None = None) -> DataFrame:
+    """Each segment's four largest products and one total for the others, for the segments saved at ``segments`` or made anew."""
+    clusters = spark.read.parquet(segments) if segments else segmentation_job(spark, data_dir)
+    return segmentation.top_products_with_others(cohort_baskets(spark, data_dir), clusters)
+
+
 def k_sweep(spark: SparkSession, data_dir: str, ks: range = range(2, 25), seed: int = 5) -> DataFrame:
     """Within-cluster squared error and silhouette for k = 2..24 in each cohort."""
     bask = cohort_baskets(spark, data_dir).transform(materialise)

@@ -72,14 +72,14 @@ def _category_cluster(day1: DataFrame, k: int = 8, stats=None, model=None, vocab
 
 
 def _repeat_rows(lines: DataFrame, centres=None):
-    samples = forecast.backward_samples(lines, horizon=HORIZON, bucket=BUCKET).transform(materialise)
+    samples = forecast.backward_samples(forecast.customer_days(lines).transform(materialise), horizon=HORIZON, bucket=BUCKET).transform(materialise)
     centres = fit_centres(samples, [("r", True), ("f", False), ("m", False)]).transform(materialise) if centres is None else centres
     rows = assign_centres(samples, centres, ["r", "f", "m"]).withColumn("label", F.col("class").cast("double"))
     return rows.transform(materialise), centres
 
 
 def _first_rows(lines: DataFrame):
-    samples = forecast.first_purchase_samples(lines, horizon=HORIZON, bucket=BUCKET).transform(materialise)
+    samples = forecast.first_purchase_samples(forecast.customer_days(lines).transform(materialise), horizon=HORIZON, bucket=BUCKET).transform(materialise)
     centres = fit_centres(samples.withColumnRenamed("first_amount", "m"), [("r", True), ("m", False)]).transform(materialise)
     cat, stats, model, vocab = _category_cluster(first_day_categories(lines))
     rows = (assign_centres(samples.withColumnRenamed("first_amount", "m"), centres, ["r", "m"])
@@ -153,7 +153,7 @@ def next_purchase_forecast_job(spark: SparkSession, data_dir: str, as_of=DEFAULT
               .transform(lambda d: assign_centres(d, tables["repeat_centres"], ["r", "f", "m"])))
     rep_pred = models["repeat"].transform(repeat).select(
         "customer_id", "r", F.col("prediction").cast("int").alias("predicted"), F.lit(2).alias("cus_type"))
-    single = forecast.single_purchase_features(hist, as_of)
+    single = forecast.single_purchase_features(forecast.customer_days(hist), as_of)
     cat, _, _, _ = _category_cluster(first_day_categories(hist), stats=tables["category_stats"], model=cat_model,
                                      vocab=vocab)
     single_rows = (assign_centres(single, tables["first_centres"], ["r", "m"])

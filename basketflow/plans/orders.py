@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,3 +163,12 @@ def store_day_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.groupBy("store_id", "order_date", "channel").agg(
         F.sum("amount").alias("revenue"), F.countDistinct("order_id").alias("orders"),
         F.countDistinct("customer_id").alias("customers"), F.count(F.lit(1)).alias("lines"))
+
+
+CHANNEL_CODES = {"in_store": 1, "pickup": 2, "delivery_app": 3, "delivery_partner": 4}
+
+
+def encode_category(spark: SparkSession, data_dir: str, codes: Mapping[str, str | int] = CHANNEL_CODES) -> DataFrame:
+    """Each sales channel with its code for the forecast models (itself if it has none) and its number of lines."""
+    return (conformed(spark, data_dir).groupBy("channel").agg(F.count(F.lit(1)).alias("lines"))
+            .select("channel", features.encode_category(F.col("channel"), codes).alias("code"), "lines"))

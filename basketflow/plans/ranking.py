@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from basketflow.functions.frames import attach_scalars, materialise, top_n
 from basketflow.functions.scan import row_positions
 from basketflow.operators.recommend import latest_lists
-from basketflow.plans.common import conformed, table
+from basketflow.plans.common import conformed, raw_lines, table
 from basketflow.plans.recommend import item_tags
 from basketflow.session import shared_dir
 
@@ -100,3 +101,21 @@ def rerank_served_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = top_n(scored, ["customer_id", "list_kind"], [F.col("score").desc_nulls_last(), F.col("rank")], None,
                    "_new")
     return ranked.select("customer_id", "list_kind", F.col("_new").alias("rank"), "product_id", "score")
+
+
+def scoring_population(spark: SparkSession, data_dir: str, users: Sequence[str] | None = None, items: Sequence[str] | None = None,
+                       most_users: int | None = None) -> DataFrame:
+    """The users and items to ask a ranking service about: all that occur in the purchase lines, or the given ids.
+
+    ``most_users`` keeps that many users, the smallest ids as text first.
+    """
+    given = [(kind, str(i)) for kind, ids in (("user", users), ("item", items)) if ids is not None for i in ids]
+    found = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(column).cast("string").alias("id"))
+                      for kind, column, ids in (("user", "customer_id", users), ("item", "product_id", items)) if ids is None])
+    rows = spark.createDataFrame(given, "kind string, id string")
+    if users is None or items is None:
+        rows = rows.unionByName(raw_lines(spark, data_dir).select(F.explode(found).alias("_found")).select("_found.*"))
+    rows = rows.filter(F.col("id").isNotNull()).distinct()
+    if most_users is None:
+        return rows
+    return rows.filter("kind = 'item'").unionByName(rows.filter("kind = 'user'").orderBy("id").limit(most_users))

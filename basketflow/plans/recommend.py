@@ -154,6 +154,12 @@ def recommendation_table_job(spark: SparkSession, data_dir: str, run_date: str |
     return result
 
 
+def ranks_to_long(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
+    """One row per recommended product, from the recommendation table saved at ``published`` or made anew."""
+    wide = spark.read.parquet(published) if published else recommendation_table_job(spark, data_dir)
+    return recommend.ranks_to_long(wide)
+
+
 def item_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalog product with its pipe-joined ingredient and style tags."""
     flags = table(spark, data_dir, "product_flags")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from basketflow.functions.frames import materialise
 
 from basketflow.operators import report, reviews, text
 from basketflow.plans.common import table
+from basketflow.session import shared_dir
+from basketflow.sources import sinks
 from basketflow.sources.sinks import publish_table
 
 
@@ -176,3 +179,17 @@ def monthly_ratings(spark: SparkSession, data_dir: str, start: str = "2021-01",
 def rating_shares(spark: SparkSession, data_dir: str, start: str = "2024-01-01", end: str = "2025-01-01") -> DataFrame:
     """Count and share of each star rating per app and platform."""
     return report.rating_shares(clean_reviews(spark, data_dir), start, end)
+
+
+def read_rating_comments(ratings: DataFrame) -> DataFrame:
+    """In-app ratings that have a comment, in the review jobs' columns, from the rating system's table."""
+    comment = F.col("RATING_COMMENT")
+    return (ratings.filter(comment.isNotNull() & ~comment.isin("", "nan"))
+            .select(F.col("USER_NAME").alias("user_name"), comment.alias("review"), F.col("RATING_POINT").alias("rating")))
+
+
+def tsv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Reviews handed to other programs as tab-separated UTF-16 files, as read back from these files."""
+    path = os.path.join(output_dir or shared_dir(spark, f"reviews-{uuid.uuid4().hex[:8]}"), "reviews_tsv")
+    rows = _android_text(spark, data_dir).select("review_id", "user_name", "content", "score", "at", "app")
+    return sinks.tsv_roundtrip(rows, path, "UTF-16")

@@ -10,8 +10,9 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from basketflow.session import shared_dir
 
@@ -89,8 +90,51 @@ def csv_snapshot(df: DataFrame, path: str, refresh: bool = True, schema=None) ->
     return reader.csv(path)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
+# Characters that would break a line or a field, and what stands for them in the files.
+TSV_ESCAPES = [("\\", "\\s"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r"), ("\0", "\\0")]
+TSV_NULL, TSV_EMPTY = "\\N", "\\e"
+
+
+def _tsv_options(encoding: str) -> dict:
+    return {"sep": "\t", "header": True, "encoding": encoding, "quote": "", "escape": "",
+            "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "multiLine": True, "lineSep": "\n"}
+
+
+def write_tsv(df: DataFrame, path: str, encoding: str = "UTF-8") -> None:
+    """Write tab-separated files, each with a line of column names, that replace those of the last run.
+
+    Tabs, line breaks and backslashes inside a text are written as ``TSV_ESCAPES``
+    null as ``\\N`` and an empty text as ``\\e``, so every row is one line and nothing is lost.
+    """
+    def escaped(name: str) -> Column:
+        text = F.col(f"`{name}`").cast("string")
+        for plain, code in TSV_ESCAPES:
+            text = F.replace(text, F.lit(plain), F.lit(code))
+        return F.when(text == "", TSV_EMPTY).otherwise(F.coalesce(text, F.lit(TSV_NULL))).alias(name)
+
+    df.select(*map(escaped, df.columns)).write.mode("overwrite").options(**_tsv_options(encoding)).csv(path)
+
+
+def read_tsv(spark: SparkSession, path: str, schema: StructType, encoding: str = "UTF-8") -> DataFrame:
+    """Rows written by ``write_tsv``, with the types of ``schema``."""
+    rows = spark.read.options(**_tsv_options(encoding)).schema(StructType([StructField(f.name, StringType()) for f in schema])).csv(path)
+
+    def read(field: StructField) -> Column:
+        text = F.col(f"`{field.name}`")
+        for plain, code in reversed(TSV_ESCAPES):
+            text = F.replace(text, F.lit(code), F.lit(plain))
+        return (F.when(F.col(f"`{field.name}`") == TSV_EMPTY, "").when(F.col(f"`{field.name}`") != TSV_NULL, text)
+                .cast(field.dataType).alias(field.name))
+
+    return rows.select(*map(read, schema))
+
+
 def tsv_roundtrip(df: DataFrame, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """Write and read back tab-separated text that may hold quotes and line breaks."""
-    opts = {"sep": "\t", "header": True, "encoding": encoding, "escape": '"', "multiLine": True}
-    df.write.mode("overwrite").options(**opts).csv(path)
-    return df.sparkSession.read.options(**opts).schema(df.schema).csv(path)
+    """Write tab-separated files and continue from what they hold."""
+    write_tsv(df, path, encoding)
+    return read_tsv(df.sparkSession, path, df.schema, encoding)
