@@ -81,6 +81,26 @@ def test_knn_join_matches_brute_force(spark):
         assert g[:3] == w[:3] and math.isclose(g[3], w[3], abs_tol=1e-9)
 
 
+def test_knn_join_skips_blocks_that_are_too_far(spark, monkeypatch):
+    from basketflow.operators import neighbours
+    # Made-up vectors with ties, many equal lengths, and a few very long ones.
+    rnd = random.Random(12)
+    vectors = [(i, ["a", "b"], [float(rnd.choice([1, 2, 40, 900]) + rnd.randint(0, 5)), float(rnd.randint(0, 3))]) for i in range(400)]
+    df = spark.createDataFrame(vectors, "id long, items array<string>, vals array<double>")
+    asked = spark.createDataFrame([(i + 1000, items, vals) for i, items, vals in vectors[:90]] + [(5000, [], [])], df.schema)
+    seen = []
+    compared = neighbours._compared
+    monkeypatch.setattr(neighbours, "_compared", lambda q, *a: seen.append(q.select("id", "_rb").count()) or compared(q, *a))
+    for queries in (df, asked):
+        seen.clear()
+        got = {(r.query_id, r["rank"]): (r.ref_id, r.distance) for r in knn_join(queries, df, 3, block_size=25).collect()}
+        for q in queries.collect():
+            x = q["vals"] or [0.0, 0.0]
+            best = sorted((round(math.dist(x, v), 6), r) for r, _, v in vectors if r != q["id"])[:3]
+            assert [got[q["id"], i + 1] for i in range(3)] == [(r, d) for d, r in best]
+        assert sum(seen) < 0.5 * queries.count() * 16
+
+
 def test_balanced_groups_split_large_cohorts(spark):
     from basketflow.operators.cleaning import balanced_groups
     rows = [(i, "loyal") for i in range(1, 26)] + [(100 + i, None) for i in range(3)]
