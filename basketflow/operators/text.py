@@ -3,8 +3,8 @@
 Rule sets of the lexicon are turned into literal maps and arrays inside
 column expressions, so every rule runs as a narrow, code-generated
 transformation on the executors with no shuffle and no Python UDF.  Their
-size is checked before they are inlined.  The dictionary, which can hold
-every word of a language, is joined instead.
+size is checked before they are inlined.  The dictionary and the lemmas,
+which can hold every word of a language, are joined instead.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_INLINE_TERMS = 50_000
+JOINED_KINDS = ("dictionary", "lemma")
 
 # Characters at a token's edges that are stripped: anything but letters and digits.
 EDGE_JUNK = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
@@ -25,8 +26,8 @@ def _check(n: int, kind: str) -> None:
 
 
 def collect_lexicon(lexicon: DataFrame) -> list:
-    """The lexicon's rules, read once, without the dictionary; refuses rule sets too large to inline."""
-    rows = lexicon.filter(F.col("kind") != "dictionary").limit(MAX_INLINE_TERMS + 1).collect()
+    """The lexicon's rules, read once, without the kinds that are joined; refuses rule sets too large to inline."""
+    rows = lexicon.filter(~F.col("kind").isin(*JOINED_KINDS)).limit(MAX_INLINE_TERMS + 1).collect()
     _check(len(rows), "lexicon")
     return rows
 
@@ -99,6 +100,16 @@ def replace_tokens(tokens: Column, mapping: dict[str, str]) -> Column:
     return F.transform(tokens, lambda t: F.coalesce(F.try_element_at(m, t), t))
 
 
+def lemmatise(docs: DataFrame, key: str, lexicon: DataFrame) -> DataFrame:
+    """Tokens replaced by their lemma (the smallest, if the lexicon has several), in order, for each ``key``."""
+    lemmas = (lexicon.filter((F.col("kind") == "lemma") & F.col("replacement").isNotNull())
+              .groupBy(F.col("term").alias("_term")).agg(F.min("replacement").alias("_lemma")))
+    words = docs.select(key, F.posexplode_outer("tokens").alias("_pos", "_term")).join(lemmas, "_term", "left")
+    token = F.when(F.col("_pos").isNotNull(), F.struct("_pos", F.coalesce("_lemma", "_term").alias("_token")))
+    return (words.groupBy(key).agg(F.sort_array(F.collect_list(token)).alias("_tokens"))
+            .select(key, F.col("_tokens._token").alias("tokens")))
+
+
 def keep_dictionary_words(docs: DataFrame, key: str, lexicon: DataFrame) -> DataFrame:
     """Tokens that are dictionary terms and no fillers, in order, for each ``key``; documents left empty go."""
     terms = lexicon.filter(F.col("kind") == "dictionary").select(F.col("term").alias("_term"))

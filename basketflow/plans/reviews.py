@@ -86,8 +86,7 @@ def clean_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lemmatise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens replaced by their lemma from the lexicon."""
-    lemmas = text.lexicon_map(_lexicon(spark, data_dir), "lemma")
-    return clean_tokens(spark, data_dir).select("review_id", text.replace_tokens(F.col("tokens"), lemmas).alias("tokens"))
+    return text.lemmatise(clean_tokens(spark, data_dir), "review_id", table(spark, data_dir, "lexicon"))
 
 
 def keep_dictionary_words(spark: SparkSession, data_dir: str) -> DataFrame:

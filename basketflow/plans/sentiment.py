@@ -169,25 +169,23 @@ def topic_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return negative_corpus(spark, data_dir).join(vecs, "review_key")
 
 
-def fit_topics(corpus: DataFrame, max_topics: int = 30, min_size: int = 40, seed: int = 13, far_sd: float = 2.0):
+def fit_topics(corpus: DataFrame, clusters: int = 30, min_size: int = 40, seed: int = 13, far_sd: float = 2.0):
     """K-means on review vectors; far members and small clusters become topic -1.
 
-    k is at most ``max_topics`` and at most n / min_size, so clusters can
-    reach the minimum size.  A review is far when its distance to its
+    ``clusters`` is the same for every corpus size, so a small corpus can end
+    with outliers only.  A review is far when its distance to its
     centre exceeds that cluster's mean distance plus ``far_sd`` deviations.
     Surviving topics are renumbered 0.. by size.  Returns (assignments,
     centres with radius).
     """
     spark = corpus.sparkSession
     data = corpus.withColumn("features", array_to_vector(F.col("vec").cast("array<double>"))).transform(materialise)
-    n = data.count()
-    k = max(1, min(max_topics, n // max(min_size, 1)))
-    if k < 2:
+    if clusters < 2:
         model_centres = [data.agg(*[F.avg(F.col("vec")[i]) for i in range(len(data.first()["vec"]))]).first()]
         centres = [[float(x) for x in model_centres[0]]]
         data = data.withColumn("_c", F.lit(0))
     else:
-        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="_c", maxIter=100).fit(data)
+        model = KMeans(k=clusters, seed=seed, featuresCol="features", predictionCol="_c", maxIter=100).fit(data)
         centres = [[float(x) for x in c] for c in model.clusterCenters()]
         data = model.transform(data)
     cdf = spark.createDataFrame([(i, c) for i, c in enumerate(centres)], "_c int, centre array<double>")

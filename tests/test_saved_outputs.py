@@ -73,6 +73,26 @@ def test_dictionary_of_any_size(spark):
     assert text.lexicon_set(lexicon, "stop") == ["the"]
 
 
+def test_lemmas_of_any_size(spark):
+    forms = spark.range(200_000).select(F.lit("lemma").alias("kind"), F.concat(F.lit("w"), "id", F.lit("s")).alias("term"),
+                                        F.concat(F.lit("w"), "id").alias("replacement"))
+    lexicon = forms.unionByName(spark.createDataFrame([("lemma", "w1s", "a"), ("lemma", "w2s", None), ("stop", "the", None)], "kind string, term string, replacement string"))
+    docs = spark.createDataFrame([("a", ["w9s", "zz", "w1s", "w9s", "w2s"]), ("b", ["zz"]), ("c", [])], "review_id string, tokens array<string>")
+    assert rows(text.lemmatise(docs, "review_id", lexicon)) == [("a", ["w9", "zz", "a", "w9", "w2"]), ("b", ["zz"]), ("c", [])]
+    assert text.lexicon_set(lexicon, "stop") == ["the"]
+
+
+def test_the_number_of_clusters_does_not_follow_the_corpus(spark):
+    # Made-up vectors in four corners; only one corner has enough reviews for a topic.
+    corners = [[0.0, 0.0], [0.0, 9.0], [9.0, 0.0], [9.0, 9.0]]
+    data = [(f"r{i}", "shop", "android", "2024-01", 1, "late", corners[0 if i < 60 else i % 3 + 1]) for i in range(75)]
+    corpus = spark.createDataFrame(data, "review_key string, app string, platform string, month string, rating int, text string, vec array<double>")
+    assigned, centres = sentiment.fit_topics(corpus, clusters=4)
+    assert {r["topic"]: r["count"] for r in assigned.groupBy("topic").count().collect()} == {0: 60, -1: 15}
+    assert [r["centre"] for r in centres.collect()] == [corners[0]]
+    assert {r["topic"] for r in sentiment.fit_topics(corpus.limit(30), clusters=4)[0].collect()} == {-1}
+
+
 def test_customers_with_returns_only_keep_a_vector(spark):
     baskets = spark.createDataFrame([(1, "x", "tea", 3.0), (1, "x", "milk", 1.0), (2, "x", "tea", -2.0)],
                                     "customer_id long, cohort string, item string, quantity double")
