@@ -3,7 +3,8 @@
 Each table rotates unit vectors pseudo-randomly (three rounds of random signs and
 a fast Hadamard transform) and names a bucket after the nearest signed axis. A
 query looks into the buckets of its several nearest axes in every table, and all
-vectors found there are ranked by their exact distance.
+vectors found there are ranked by their exact distance. Queries that meet fewer
+vectors than they are due, as in small tables, are compared with all.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.llm.arrays import sorted_groups
+from basketflow.llm.storage import stored
 
 SLICE_ROWS = 200_000
+QUERY_ROWS = 20_000
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -48,6 +51,9 @@ def usable(embedding: Column) -> Column:
     return F.coalesce(embedding.isNotNull() & finite & F.exists(embedding, lambda x: x != 0), F.lit(False))
 
 
+_PLACED = "width int, table int, code int, part int, is_query boolean, vec_id long, vector binary"
+
+
 def _by_width(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Ids, query flags and vectors of a batch, for one vector width at a time."""
     column = batch.column("embedding")
@@ -135,6 +141,30 @@ def _ranked(k: int):
     return run
 
 
+def _as_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with a given code and part in the form that ``_ranked`` takes."""
+    for batch in batches:
+        vectors = [np.array(v, np.float64) for v in batch.column("embedding").to_pylist()]
+        yield pa.record_batch({
+            "width": pa.array([len(v) for v in vectors], pa.int32()), "table": pa.array(np.zeros(len(vectors), np.int32)),
+            **{c: batch.column(c) for c in ("code", "part", "is_query", "vec_id")},
+            "vector": pa.array([v.tobytes() for v in vectors], pa.binary())})
+
+
+def _compared(placed: DataFrame, k: int) -> DataFrame:
+    """The k nearest vectors of each query in every bucket that it shares with others."""
+    bucket = ["width", "table", "code", "part"]
+    return (placed.repartition(*bucket).sortWithinPartitions(*bucket)
+            .mapInArrow(_ranked(k), "query_id long, vec_id long, score double"))
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    return (found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+            .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score"))
+
+
 def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 10, tables: int = 12, probes: int = 8) -> DataFrame:
     """The ``k`` nearest vectors of each query vector among all others: query_id, rank, vec_id, score.
 
@@ -145,6 +175,8 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 10, tab
     part. Only vectors of one width are compared. Repeated rows count once, and
     rows with the query's id are never its neighbours.
 
+    A query gets fewer than ``k`` rows only if there are no more candidates.
+
     More tables or probes find more neighbours and compare more vectors. Buckets
     over 200,000 rows are split into slices that each see the bucket's queries.
     """
@@ -158,12 +190,18 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 10, tab
         axes = 2 << max(0, math.ceil(math.log2(width)))
         slices |= {(width, t, c): 0 for t in range(tables) for c in range(axes)}
     slices |= {(r["width"], r["table"], r["code"]): math.ceil(r["n"] / SLICE_ROWS) for r in sizes}
-    bucket = ["width", "table", "code", "part"]
-    found = (rows.mapInArrow(_placed(tables, probes, slices),
-                             "width int, table int, code int, part int, is_query boolean, vec_id long, vector binary")
-             .repartition(*bucket).sortWithinPartitions(*bucket)
-             .mapInArrow(_ranked(k), "query_id long, vec_id long, score double")
-             .groupBy("query_id", "vec_id").agg(F.min("score").alias("score")))
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    found = stored(_best(_compared(rows.mapInArrow(_placed(tables, probes, slices), _PLACED), k), k))
+    full = found.groupBy("query_id").count().filter(F.col("count") >= k).select(F.col("query_id").alias("vec_id"))
+    short = stored(rows.filter("is_query").select("vec_id", "embedding").join(full, "vec_id", "left_anti"))
+    waiting = short.count()
+    if not waiting:
+        return found
+    # Each block of queries meets every slice of the rows; widths are kept apart in _as_vectors.
+    query_blocks, row_slices = -(-waiting // QUERY_ROWS), -(-sum(r["n"] for r in sizes if r["table"] == 0) // SLICE_ROWS)
+    block, part = F.pmod(F.hash("vec_id"), F.lit(query_blocks)), F.pmod(F.xxhash64("vec_id"), F.lit(row_slices)).cast("int")
+    asked = short.select("vec_id", "embedding", F.lit(True).alias("is_query"), block.alias("code"),
+                         F.explode(F.sequence(F.lit(0), F.lit(row_slices - 1))).alias("part"))
+    others = rows.select("vec_id", "embedding", F.lit(False).alias("is_query"),
+                         F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("code"), part.alias("part"))
+    rest = _best(_compared(asked.unionByName(others).mapInArrow(_as_vectors, _PLACED), k), k)
+    return found.join(full, found["query_id"] == full["vec_id"], "left_semi").unionByName(rest)

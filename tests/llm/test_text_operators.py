@@ -155,6 +155,21 @@ def test_neighbours_reach_recall_and_exact_scores(spark):
     assert [by_query[500][k][0] for k in range(1, 11)] == [7, *range(501, 510)]
 
 
+def test_small_tables_give_all_neighbours(spark):
+    rng = np.random.default_rng(3)
+    vectors = [v.tolist() for v in rng.normal(size=(6, 64))]
+    rows = [*enumerate(vectors), (10, [1.0, 2.0]), (11, [-1.0, -2.0]), (12, [1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = defaultdict(list)
+    for r in nearest_neighbours(table, F.lit(True)).orderBy("query_id", "rank").collect():
+        found[r["query_id"]].append((r["rank"], r["vec_id"], r["score"]))
+    for q in range(6):
+        best = sorted((math.dist(vectors[q], v), i) for i, v in enumerate(vectors) if i != q)
+        assert [(rank, i) for rank, i, _ in found[q]] == [(n + 1, i) for n, (_, i) in enumerate(best)]
+    assert found[10] == [(1, 11, math.dist([1, 2], [-1, -2]))] and found[11][0][1] == 10 and 12 not in found
+    assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
 def test_boosted_trees_learn_an_interaction():
     rng = np.random.default_rng(0)
     x = rng.random((6000, 5)).astype(np.float32)
