@@ -32,7 +32,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document, with at most 64 MiB of text each."""
-    return shard_documents(read_table(spark, data_dir, "documents"), SHARD_BYTES)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return shard_documents(docs, SHARD_BYTES).select("doc_id", "n_bytes", "shard", "depth")
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ def _prefix(depth: Column | int) -> Column:
 def shard_documents(docs: DataFrame, most_bytes: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Add to each document its shard: ``shard`` (hash prefix as bits), ``depth`` (their number) and ``n_bytes``.
 
+    All rows and columns are kept, so shards can be written by partitioning on ``shard``.
+
     The directory starts as one bucket; only a bucket over ``most_bytes`` of text
     is split, on the next bit of its rows' hashes, until every shard fits. A
     single document over the limit has a shard of its own. The first 60 bits
@@ -28,11 +30,13 @@ def shard_documents(docs: DataFrame, most_bytes: int, key: str = "doc_id", text:
     def bits(*columns: Column) -> Column:
         return F.substring(F.lpad(F.conv(F.hex(F.xxhash64(*columns)), 16, 2), 64, "0"), 5, 60)
 
-    rows = stored(docs.drop("shard", "depth", "n_bytes")
-                  .withColumn("n_bytes", F.coalesce(F.octet_length(text), F.lit(0)).cast("long"))
-                  .withColumn("row", F.monotonically_increasing_id())
-                  .select(key, "n_bytes", F.concat(bits(F.lit("key"), F.col(key)), bits(F.col("row"))).alias("bits")))
-    placed, open_rows, depth = None, rows, 0
+    given = docs.drop("shard", "depth", "n_bytes")
+    # The given columns travel in a struct, so that no name clashes with those used here.
+    rows = stored(given.select(F.struct(*[F.col(f"`{c}`") for c in given.columns]).alias("given"),
+                               F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
+                               F.monotonically_increasing_id().alias("row")))
+    hashed = stored(rows.select("row", "n_bytes", F.concat(bits(F.lit("key"), F.col(f"given.`{key}`")), bits(F.col("row"))).alias("bits")))
+    placed, open_rows, depth = None, hashed, 0
     while True:
         # Sizes of all buckets one step of bits deeper; a bucket has at most 2^8 of these cells.
         cells = open_rows.groupBy(_prefix(depth + STEP_BITS).alias("cell")).agg(F.sum("n_bytes").alias("size"), F.count("*").alias("n"))
@@ -43,9 +47,12 @@ def shard_documents(docs: DataFrame, most_bytes: int, key: str = "doc_id", text:
             fits.append(F.when(F.col(f"fits_{d}"), d))
         cells = stored(cells.select("cell", F.coalesce(*fits).alias("depth")))
         dealt = open_rows.withColumn("cell", _prefix(depth + STEP_BITS)).join(cells, "cell")
-        done = dealt.filter(F.col("depth").isNotNull()).select(key, "n_bytes", _prefix(F.col("depth")).alias("shard"), "depth")
+        done = dealt.filter(F.col("depth").isNotNull()).select("row", _prefix(F.col("depth")).alias("shard"), "depth")
         placed = done if placed is None else placed.unionByName(done)
         depth += STEP_BITS
-        if depth >= HASH_BITS or cells.filter(F.col("depth").isNull()).isEmpty():
-            return placed
-        open_rows = dealt.filter(F.col("depth").isNull()).select(key, "n_bytes", "bits")
+        open_rows = dealt.filter(F.col("depth").isNull()).select("row", "n_bytes", "bits")
+        if depth < HASH_BITS and not cells.filter(F.col("depth").isNull()).isEmpty():
+            continue
+        # Rows whose hashes are equal to the last bit are told apart by their numbers.
+        alone = open_rows.select("row", F.concat("bits", F.lpad(F.bin("row"), 64, "0")).alias("shard"), F.lit(HASH_BITS + 64).alias("depth"))
+        return (rows.join(placed.unionByName(alone), "row").select("given.*", "n_bytes", "shard", "depth"))

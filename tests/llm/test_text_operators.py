@@ -60,6 +60,7 @@ def test_only_oversized_shards_are_split(spark):
         for shard in size:  # the parent bucket was too large
             parent = [s for s in size if s.startswith(shard[:-1])]
             assert sum(size[s] for s in parent) > 5000
+        assert Counter((r["doc_id"], r["text"], r["row"]) for r in found) == Counter((r["doc_id"], r["text"], r["row"]) for r in rows.collect())
     assert shard_documents(no_documents(spark), 5000).count() == 0
 
 
