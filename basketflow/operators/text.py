@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketflow.functions.frames import top_n
+
 MAX_INLINE_TERMS = 50_000
 JOINED_KINDS = ("dictionary", "lemma")
 
@@ -278,3 +280,26 @@ def tfidf_transform(docs: DataFrame, key: str, vocab: DataFrame, stop: list[str]
     norms = w.groupBy(key).agg(F.sqrt(F.sum(F.col("_w") * F.col("_w"))).alias("_norm"))
     return (w.join(norms, key).select(key, "term", (F.col("_w") / F.col("_norm")).alias("weight"))
             .filter(F.col("weight") > 0))
+
+
+def rising_terms(reviews: DataFrame, stop: list[str], month: str, top: int = 20, hi: int = 3) -> DataFrame:
+    """Per app the terms of 1 to ``hi`` words whose share of reviews rose most in ``month``, against the twelve months before.
+
+    ``reviews`` has the columns app, month (as yyyy-MM) and text. A review counts a
+    term once. A period without reviews has the share 0.
+    """
+    start = F.date_format(F.add_months(F.lit(f"{month}-01").cast("date"), -12), "yyyy-MM")
+    rows = reviews.filter((F.col("month") >= start) & (F.col("month") <= month)).withColumn("_now", F.col("month") == month)
+    counts = [F.count_if("_now").alias("reviews_now"), F.count_if(~F.col("_now")).alias("reviews_before")]
+    kept = F.filter(word_runs(F.col("text")), lambda t: ~F.array_contains(array_literal(stop), t))
+    terms = (rows.withColumn("_tok", kept).select("app", "_now", F.explode(F.array_distinct(ngrams(F.col("_tok"), 1, hi))).alias("term"))
+             .groupBy("app", "term").agg(*counts))
+    totals = rows.groupBy(F.col("app").alias("_app")).agg(counts[0].alias("_all_now"), counts[1].alias("_all_before"))
+
+    def share(part: str, whole: str) -> Column:
+        return F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(F.lit(0.0))
+
+    rise = F.round(share("reviews_now", "_all_now") - share("reviews_before", "_all_before"), 9)
+    risen = terms.join(totals, F.col("app").eqNullSafe(F.col("_app"))).withColumn("rise", rise).filter(F.col("rise") > 0)
+    return (top_n(risen, ["app"], [F.col("rise").desc(), F.col("term")], top)
+            .select("app", "rank", "term", "reviews_now", "reviews_before", "rise"))

@@ -102,13 +102,15 @@ def class_accuracy(scored: DataFrame) -> DataFrame:
 
 
 def next_purchase_train_job(spark: SparkSession, data_dir: str, model_root: str | None = None,
-                            algorithm: str = "forest", seed: int = 0) -> DataFrame:
+                            algorithm: str = "forest", seed: int = 0, until=None) -> DataFrame:
     """Fit repeat-customer and first-purchase models, evaluate on held-out customers, refit, save.
 
+    With ``until``, later lines are as if they weren't there.
+
     Returns per model and predicted class the held-out samples, hits within
     the tolerance and accuracy; these accuracies are stored with the models.
     """
-    lines = cleaned_lines(spark, data_dir).transform(materialise)
+    lines = cleaned_lines(spark, data_dir, until=until).transform(materialise)
     rep_rows, rep_centres = _repeat_rows(lines)
     _, rep_scored = _evaluate(rep_rows, REPEAT_FEATURES, algorithm, seed)
     rep_acc = class_accuracy(rep_scored).withColumn("model", F.lit("repeat"))
@@ -132,13 +134,16 @@ def next_purchase_train_job(spark: SparkSession, data_dir: str, model_root: str
 
 
 def next_purchase_forecast_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, model_root: str | None = None,
-                               version: str | None = None, output_dir: str | None = None) -> DataFrame:
-    """Forecast day and date window of each eligible customer's next purchase, merged with streaks."""
+                               version: str | None = None, output_dir: str | None = None, until=None) -> DataFrame:
+    """Forecast day and date window of each eligible customer's next purchase, merged with streaks.
+
+    With ``until``, later lines are as if they weren't there.
+    """
     from pyspark.ml.clustering import KMeansModel
-    lines = cleaned_lines(spark, data_dir).transform(materialise)
+    lines = cleaned_lines(spark, data_dir, until=until).transform(materialise)
     if model_root is None:
         model_root = shared_dir(spark, f"next-purchase-{uuid.uuid4().hex[:8]}")
-        next_purchase_train_job(spark, data_dir, model_root)
+        next_purchase_train_job(spark, data_dir, model_root, until=until)
     version = version or modelling.latest_version(spark, model_root)
     models, tables, _ = modelling.load_version(
         spark, model_root, version, ["repeat", "first"],

@@ -48,8 +48,8 @@ def drop_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("line_id", "customer_id", "category_id", "amount"))
 
 
-def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.drop_invalid_lines(conformed(spark, data_dir))
+def valid_lines(spark: SparkSession, data_dir: str, until=None) -> DataFrame:
+    return cleaning.drop_invalid_lines(conformed(spark, data_dir, until))
 
 
 def drop_abnormal_customers(spark: SparkSession, data_dir: str, max_daily: int = 6, period: int = 1) -> DataFrame:
@@ -57,9 +57,9 @@ def drop_abnormal_customers(spark: SparkSession, data_dir: str, max_daily: int =
     return cleaning.abnormal_customers(valid_lines(spark, data_dir), max_daily, period)
 
 
-def cleaned_lines(spark: SparkSession, data_dir: str, max_daily: int = 6, period: int = 1) -> DataFrame:
-    """Valid lines of customers that are not abnormal: the forecast models' input."""
-    return cleaning.drop_abnormal_customers(valid_lines(spark, data_dir), max_daily, period)
+def cleaned_lines(spark: SparkSession, data_dir: str, max_daily: int = 6, period: int = 1, until=None) -> DataFrame:
+    """Valid lines of customers that are not abnormal: the forecast models' input, optionally without lines after ``until``."""
+    return cleaning.drop_abnormal_customers(valid_lines(spark, data_dir, until), max_daily, period)
 
 
 def customer_census(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -47,11 +47,20 @@ def item_neighbours(spark: SparkSession, data_dir: str, cap: int = 21) -> DataFr
     return recommend.item_neighbours(similar_item_pairs(spark, data_dir), cap)
 
 
+def _of(rows: DataFrame, customers: DataFrame | None) -> DataFrame:
+    """The rows of ``customers`` only, or all."""
+    return rows if customers is None else rows.join(customers, "customer_id", "left_semi")
+
+
+def item_based_lists(matrix: DataFrame, n: int = 5, customers: DataFrame | None = None) -> DataFrame:
+    """Item-based lists of ``customers`` (default all), from the item pairs of everybody."""
+    pairs = recommend.similar_item_pairs(features.item_shares(matrix))
+    return recommend.item_based_recommend(_of(matrix, customers), recommend.item_neighbours(pairs), n)
+
+
 def item_based_recommend(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """New items that are frequent partners of each customer's top items."""
-    matrix = _matrix(spark, data_dir)
-    pairs = recommend.similar_item_pairs(features.item_shares(matrix))
-    return recommend.item_based_recommend(matrix, recommend.item_neighbours(pairs), n)
+    return item_based_lists(_matrix(spark, data_dir), n)
 
 
 def pair_scored_recommend(spark: SparkSession, data_dir: str, k: int = 7, n: int = 5) -> DataFrame:
@@ -79,13 +88,20 @@ def nearest_customers(spark: SparkSession, data_dir: str, k: int = 70) -> DataFr
                         F.col("ref_id").alias("neighbour_id"), "distance")
 
 
+def user_based_lists(matrix: DataFrame, favourites: DataFrame, n: int = 5, k: int = 70,
+                     customers: DataFrame | None = None) -> DataFrame:
+    """User-based lists of ``customers`` (default all), whose neighbours are sought among everybody."""
+    vecs = customer_vectors(features.density_scale(matrix)).transform(materialise)
+    asked = vecs if customers is None else vecs.join(customers.select(F.col("customer_id").alias("id")), "id", "left_semi")
+    near = knn_join(asked, vecs, k).select(F.col("query_id").alias("customer_id"), "rank",
+                                           F.col("ref_id").alias("neighbour_id"))
+    return recommend.user_based_recommend(matrix, near, favourites, n, k)
+
+
 def user_based_recommend(spark: SparkSession, data_dir: str, n: int = 5, k: int = 70) -> DataFrame:
     """Items most bought by nearest neighbours, minus the customer's favourites."""
     matrix = _matrix(spark, data_dir)
-    vecs = customer_vectors(features.density_scale(matrix)).transform(materialise)
-    near = knn_join(vecs, vecs, k).select(F.col("query_id").alias("customer_id"), "rank",
-                                          F.col("ref_id").alias("neighbour_id"))
-    return recommend.user_based_recommend(matrix, near, recommend.favourite_items(matrix, 7), n, k)
+    return user_based_lists(matrix, recommend.favourite_items(matrix, 7), n, k)
 
 
 def resolve_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,18 +130,19 @@ def _wide(ranked: DataFrame, prefix: str, n: int, value: str = "product_id") ->
         F.max(F.when(F.col("rank") == i, F.col(value))).alias(f"{prefix}_{i}") for i in range(1, n + 1)])
 
 
-def recommendation_table(lines: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
-    """One row per customer with favourites: favourite, item-based and user-based product ids."""
+def recommendation_table(lines: DataFrame, products: DataFrame, n: int = 5, only: DataFrame | None = None) -> DataFrame:
+    """One row per customer with favourites: favourite, item-based and user-based product ids.
+
+    ``only`` (customer_id) names the customers to make lists for. Their rows are
+    the same as in the table of all customers, and the search for neighbours,
+    which costs most, grows with their number.
+    """
     main = lines.filter(F.col("is_main") == 1)
     matrix = features.customer_item_matrix(main).transform(materialise)
-    favs = recommend.favourite_items(matrix, 7)
-    sizes = recommend.favourite_size(main)
-    pairs = recommend.similar_item_pairs(features.item_shares(matrix))
-    ib = recommend.item_based_recommend(matrix, recommend.item_neighbours(pairs), n)
-    vecs = customer_vectors(features.density_scale(matrix)).transform(materialise)
-    near = knn_join(vecs, vecs, 70).select(F.col("query_id").alias("customer_id"), "rank",
-                                           F.col("ref_id").alias("neighbour_id"))
-    ub = recommend.user_based_recommend(matrix, near, favs, n, 70)
+    favs = recommend.favourite_items(_of(matrix, only), 7)
+    sizes = recommend.favourite_size(_of(main, only))
+    ib = item_based_lists(matrix, n, only)
+    ub = user_based_lists(matrix, favs, n, 70, only)
     fav_ids = _wide(recommend.resolve_product_ids(favs, sizes, products), "fav", 7)
     ib_ids = _wide(recommend.resolve_product_ids(ib.filter(F.col("rank") <= n), sizes, products), "cfib", n)
     ub_ids = _wide(recommend.resolve_product_ids(ub.filter(F.col("rank") <= n), sizes, products), "cfub", n)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -165,6 +166,13 @@ def negative_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
             .filter(F.col("text") != ""))
 
 
+def rising_complaints(spark: SparkSession, data_dir: str, run_date: str = "2025-01-01", top: int = 20) -> DataFrame:
+    """Words and phrases that rose most in each app's negative reviews in the last complete month before ``run_date``."""
+    last = dt.date.fromisoformat(str(run_date)).replace(day=1) - dt.timedelta(days=1)
+    stop = text.lexicon_set(_lexicon(spark, data_dir), "stop")
+    return text.rising_terms(negative_corpus(spark, data_dir), stop, f"{last:%Y-%m}", top)
+
+
 def review_overview(spark: SparkSession, data_dir: str, end: str = "2025-01-01") -> DataFrame:
     """Review count and mean rating, all time and over the last twelve complete months."""
     return report.review_overview(clean_reviews(spark, data_dir), end)

@@ -1,10 +1,10 @@
 """Find a plan function by query name across the plan modules."""
 
-from basketflow.plans import (churn, churn_models, clusters, customers, forecast, forecast_models, incremental, lifecycle,
+from basketflow.plans import (backtests, churn, churn_models, clusters, customers, forecast, forecast_models, incremental, lifecycle,
                               orders, ranking, recommend, reviews, segments, sentiment)
 from basketflow.streaming import recommendations, reviews as stream_reviews
 
-MODULES = [orders, churn, recommend, reviews, forecast, customers, segments, churn_models, clusters,
+MODULES = [backtests, orders, churn, recommend, reviews, forecast, customers, segments, churn_models, clusters,
            forecast_models, lifecycle, sentiment, ranking, incremental, stream_reviews, recommendations]
 
 
