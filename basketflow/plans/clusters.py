@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 from basketflow.functions.frames import materialise
 
 from basketflow.operators import features, modelling, segmentation
-from basketflow.plans.common import DEFAULT_AS_OF, conformed
+from basketflow.operators.cleaning import main_lines
+from basketflow.plans.common import DEFAULT_AS_OF, conformed, customer_cohorts
 from basketflow.plans.segments import baskets as cohort_baskets
 from basketflow.session import shared_dir
 from basketflow.sources.sinks import side_table
@@ -91,13 +92,13 @@ def _fit_cohort(vecs: DataFrame, k: int, seed: int = 5) -> DataFrame:
     return model.transform(data).select("customer_id", F.col("cluster").cast("int"))
 
 
-def segmentation_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Per cohort: cluster customers on item shares, label clusters by dominant products, publish.
+def fit_segments(bask: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cluster each cohort's customers on item shares: (labelled customers, clustered customers' baskets with their cluster).
 
     Cohorts are few and named by the members table, so one k-means is fitted
     per cohort (concurrently, each a distributed Spark job).
     """
-    bask = cohort_baskets(spark, data_dir).transform(materialise)
+    spark = bask.sparkSession
     refunds = segmentation.refund_customers(bask)
     ks = {r["cohort"]: r["k"] for r in segmentation.choose_k(bask).collect()}
     vocab = sorted(r["item"] for r in bask.select("item").distinct().collect())
@@ -125,6 +126,13 @@ def segmentation_job(spark: SparkSession, data_dir: str, output_dir: str | None
     customers = (assigned.join(labels, ["cohort", "cluster"], "left")
                  .select("customer_id", "cohort", "cluster", "cluster_type", "cluster_label")
                  .unionByName(refund_rows))
+    return customers, profile_rows
+
+
+def segmentation_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per cohort: cluster customers on item shares, label clusters by dominant products, publish."""
+    bask = cohort_baskets(spark, data_dir).transform(materialise)
+    customers, profile_rows = fit_segments(bask)
     favs = segmentation.basket_favourites(bask)
     out = customers.join(favs, "customer_id", "left").select(
         "customer_id", "cohort", "cluster", "cluster_type", "cluster_label", *[f"fav_{i}" for i in range(1, 8)])
@@ -138,6 +146,29 @@ def segmentation_job(spark: SparkSession, data_dir: str, output_dir: str | None
     return out
 
 
+def save_segments(spark: SparkSession, data_dir: str, mark, model_root: str) -> None:
+    """Fit segments on the main lines up to ``mark`` and save them as the version of that date."""
+    main = main_lines(conformed(spark, data_dir, mark))
+    bask = segmentation.cohort_baskets(main, customer_cohorts(spark, data_dir)).transform(materialise)
+    customers, clustered = fit_segments(bask)
+    modelling.save_version(spark, model_root, f"v{mark}", {}, segmentation.segment_tables(bask, customers.transform(materialise), clustered), {"mark": mark})
+
+
+def segment_assign_job(spark: SparkSession, data_dir: str, mark="2024-10-01", model_root: str | None = None) -> DataFrame:
+    """Place customers whose first purchase is after ``mark`` in the segments saved for that date, without fitting again.
+
+    Without ``model_root`` the segments are first fitted and saved.
+    """
+    if model_root is None:
+        model_root = shared_dir(spark, f"segments-{uuid.uuid4().hex[:8]}")
+        save_segments(spark, data_dir, mark, model_root)
+    _, saved, _ = modelling.load_version(spark, model_root, f"v{mark}", [], ["cohorts", "segments"])
+    main = main_lines(conformed(spark, data_dir))
+    new = main.groupBy("customer_id").agg(F.min("order_date").alias("_first")).filter(F.col("_first") > F.lit(str(mark)).cast("date"))
+    bask = segmentation.cohort_baskets(main.join(new, "customer_id", "left_semi"), customer_cohorts(spark, data_dir))
+    return segmentation.assign_segments(bask.transform(materialise), saved["cohorts"], saved["segments"])
+
+
 def top_products_with_others(spark: SparkSession, data_dir: str, segments: str | None = None) -> DataFrame:
     """Each segment's four largest products and one total for the others, for the segments saved at ``segments`` or made anew."""
     clusters = spark.read.parquet(segments) if segments else segmentation_job(spark, data_dir)
