@@ -102,6 +102,20 @@ def balanced_folds(df: DataFrame, key: str, label: str, folds: int, seed: int =
     return ranked.withColumn("fold", (F.col("_pos") % folds).cast("int")).drop("_h", "_pos")
 
 
+def binary_scores(predicted: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """One row with support, accuracy, and precision, recall and f1 of label 1 (0 where they are undefined)."""
+    right, found = F.col(label) == F.col(prediction), F.col(prediction) == 1
+    counts = predicted.agg(F.count(F.lit(1)).alias("support"), F.count_if(right).alias("_right"), F.count_if(right & found).alias("_hits"),
+                           F.count_if(found).alias("_found"), F.count_if(F.col(label) == 1).alias("_wanted"))
+
+    def share(part: Column, whole: Column) -> Column:
+        return F.when(whole > 0, part / whole).otherwise(F.lit(0.0))
+
+    hits, named, wanted = F.col("_hits"), F.col("_found"), F.col("_wanted")
+    return counts.select("support", share(F.col("_right"), F.col("support")).alias("accuracy"), share(hits, named).alias("precision"),
+                         share(hits, wanted).alias("recall"), share(2 * hits, named + wanted).alias("f1"))
+
+
 def positive_score(model: PipelineModel, df: DataFrame, array_col: str | None = None) -> DataFrame:
     """Model output with ``score`` = probability of class 1 (or the raw prediction when none)."""
     out = model.transform(with_array_vector(df, array_col))

@@ -95,6 +95,42 @@ def sentiment_train_job(spark: SparkSession, data_dir: str, model_root: str | No
     return spark.read.parquet(os.path.join(base, "report"))
 
 
+COMPARED = {"naive_bayes": "bayes", "random_forest": "forest", "support_vector": "svm", "logistic_regression": "logistic"}
+
+
+def sentiment_model_comparison_job(spark: SparkSession, data_dir: str, seed: int = 0, model_root: str | None = None) -> DataFrame:
+    """Compare four kinds of classifier on the same held-out reviews; the one with the highest f1 is fitted on all reviews and saved.
+
+    The vocabulary that they are compared with comes from the training reviews
+    alone. Model, vocabulary and comparison are saved under a dated version.
+    """
+    lex = _lex(spark, data_dir)
+    rows = labelled_reviews(spark, data_dir, lex).withColumn("label", F.col("label").cast("double")).transform(materialise)
+
+    def features(vocab: DataFrame, reviews: DataFrame) -> DataFrame:
+        # Multinomial naive Bayes takes no negative numbers, so the valence becomes a yes or no.
+        negative = (F.col("compound") < -0.05).cast("double")
+        return (sentiment.feature_rows(reviews, "review_key", vocab, lex)
+                .withColumn("features", array_to_vector(F.concat("tfidf", F.array(negative, "neg_vote"))))
+                .select("review_key", "label", "features", *(c for c in reviews.columns if c == "_test")).transform(materialise))
+
+    split = modelling.stratified_holdout(rows, "review_key", "label", 0.2, seed, "_test").transform(materialise)
+    vocab = text.tfidf_fit(split.filter("_test = 0").select("review_key", "text"), "review_key", lex.stop).transform(materialise)
+    feats = features(vocab, split)
+    scores = {}
+    for name, kind in COMPARED.items():
+        model = modelling.classifier(kind, seed=seed).fit(feats.filter("_test = 0"))
+        scores[name] = modelling.binary_scores(model.transform(feats.filter("_test = 1"))).first()
+    best = min(scores, key=lambda name: (-scores[name].f1, name))
+    vocab = text.tfidf_fit(rows.select("review_key", "text"), "review_key", lex.stop).transform(materialise)
+    chosen = modelling.classifier(COMPARED[best], seed=seed).fit(features(vocab, rows))
+    compared = spark.createDataFrame([(name, *score, int(name == best)) for name, score in scores.items()],
+                                     "algorithm string, support long, accuracy double, precision double, recall double, f1 double, chosen int")
+    root = model_root or shared_dir(spark, f"sentiment-comparison-{uuid.uuid4().hex[:8]}")
+    base = modelling.save_version(spark, root, f"v{dt.date.today()}", {best: chosen}, {"vocabulary": vocab, "comparison": compared}, {"algorithm": best})
+    return spark.read.parquet(os.path.join(base, "tables", "comparison"))
+
+
 def _last_complete_month(run_date: str) -> str:
     d = dt.date.fromisoformat(run_date)
     first = d.replace(day=1)
