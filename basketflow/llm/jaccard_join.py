@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from basketflow.llm.arrays import mix, shingle_sets, sorted_groups
 from basketflow.llm.components import connected_components
+from basketflow.llm.names import keeps_private_columns
 from basketflow.llm.storage import stored
 
 SKETCH_BITS = 18
@@ -313,6 +314,7 @@ def jaccard_components(docs: DataFrame, shingle: int = 5, percent: int = 80) ->
     return _grouped(docs, shingle, percent).select("doc_id", "n_shingles", "component_id")
 
 
+@keeps_private_columns
 def drop_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each group of ``jaccard_components``: the one with the smallest doc_id.
 

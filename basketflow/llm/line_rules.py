@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.llm.expressions import let, total, words
+from basketflow.llm.names import keeps_private_columns
 from basketflow.llm.storage import stored
 
-BROADCAST_LINES = 1_000_000
 _SHIFT = "shiftleft"
 
 
@@ -72,8 +72,8 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(_plain(line))
 
 
-def common_lines(docs: DataFrame, least_documents: int) -> DataFrame:
-    """Rows (_host, _of, _common, _gone): the keys of each text's lines that over ``least_documents`` texts of its host hold, and their words.
+def common_lines(docs: DataFrame, least_documents: int, short_line: int, short_share: float) -> DataFrame:
+    """Rows (_host, _of, _common, _gone): the keys of each text's common lines, and how many words they have together.
 
     ``docs`` has the columns text, _host and _of (a hash of the text). Documents with
     the same text count once, so copies of a good text don't make its lines common.
@@ -81,22 +81,29 @@ def common_lines(docs: DataFrame, least_documents: int) -> DataFrame:
     plain = F.filter(F.transform(F.split("text", "\n"), _plain), lambda x: x != "")
     found = F.transform(plain, lambda x: F.struct(
         F.xxhash64(x).alias("key"), (1 + F.length(x) - F.length(F.translate(x, " ", ""))).cast("long").alias("n_words")))
-    lines = stored(docs.filter(F.col("text").isNotNull()).select("_host", "_of", F.posexplode(found).alias("at", "line"))
+    texts = docs.filter(F.col("text").isNotNull())
+    lines = stored(texts.select("_host", "_of", F.posexplode(found).alias("at", "line"))
                    .select("_host", "_of", "at", "line.key", "line.n_words").distinct()
-                   .groupBy("_host", "_of", "key").agg(F.sum("n_words").alias("n_words")))
-    common = stored(lines.groupBy("_host", "key").agg(F.count("*").alias("n")).filter(F.col("n") > least_documents).select("_host", "key"))
-    side = F.broadcast(common) if common.count() <= BROADCAST_LINES else common
-    return lines.join(side, ["_host", "key"]).groupBy("_host", "_of").agg(
+                   .groupBy("_host", "_of", "key").agg(F.sum("n_words").alias("n_words"), F.max("n_words").alias("length")))
+    often = lines.groupBy("_host", "key").agg(F.count("*").alias("n"), F.max("length").alias("length")).filter(F.col("n") > least_documents)
+    hosts = texts.select("_host", "_of").distinct().groupBy("_host").agg(F.count("*").alias("texts"))
+    common = stored(often.join(hosts, "_host").filter((F.col("length") >= short_line) | (F.col("n") > short_share * F.col("texts")))
+                    .select("_host", "key"))
+    return lines.join(common, ["_host", "key"]).groupBy("_host", "_of").agg(
         F.collect_list("key").alias("_common"), F.sum("n_words").alias("_gone"))
 
 
-def apply_line_rules(docs: DataFrame, host: str = "source", least_documents: int = 10, least_left: float = 0.3) -> DataFrame:
+@keeps_private_columns
+def apply_line_rules(docs: DataFrame, host: str = "source", least_documents: int = 10, short_line: int = 5, short_share: float = 0.05,
+                     least_left: float = 0.3) -> DataFrame:
     """Measure each text, remove lines that are common on its host, and decide whether the document stays.
 
     Adds to ``docs`` (replacing columns of the same names) the columns of
     ``text_measures``, clean_text (without common lines), words_left and kept.
     A line is common if more than ``least_documents`` different texts of the host
-    hold it, however many texts the host has.
+    hold it, however many texts the host has. Lines of less than ``short_line``
+    words meet by chance, so they must also stand in more than ``short_share`` of
+    the host's texts.
     ``kept`` is false for texts that fail the base rules (under 50 words, or more
     than half of the words in repeated windows) and for depleted ones, which keep
     less than ``least_left`` of their words. Null texts have no words and fail.
@@ -104,7 +111,7 @@ def apply_line_rules(docs: DataFrame, host: str = "source", least_documents: int
     """
     keyed = docs.withColumns({"_host": F.coalesce(F.col(host).cast("string"), F.lit("")), "_of": F.xxhash64("text")})
     left = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(F.col("_common"), line_key(line)))
-    rows = (text_measures(keyed).join(common_lines(keyed, least_documents), ["_host", "_of"], "left")
+    rows = (text_measures(keyed).join(common_lines(keyed, least_documents, short_line, short_share), ["_host", "_of"], "left")
             .withColumn("clean_text", F.when(F.col("_common").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
             .withColumn("words_left", F.col("n_words") - F.coalesce("_gone", F.lit(0))))
     return (rows.withColumn("kept", ~F.col("base_failed") & (F.col("words_left") >= least_left * F.col("n_words")))

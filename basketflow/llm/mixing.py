@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketflow.llm.names import keeps_private_columns
 from basketflow.llm.storage import stored
 from basketflow.llm.tokens import token_count
 
@@ -85,6 +86,7 @@ def tempered_targets(docs: DataFrame, columns: list[str], power: float = 0.7, to
     return targets
 
 
+@keeps_private_columns
 def mix_to_targets(docs: DataFrame, targets: Mapping[str, Mapping[str, float] | DataFrame], sample_share: float = 0.6,
                    seed: int = 7, tokens: str | None = None) -> DataFrame:
     """Sample ``docs`` so that token shares follow ``targets``: for each column, the shares of named values.

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.llm.arrays import prefix_sums, row_chunks, span_hashes, text_buffer
+from basketflow.llm.names import keeps_private_columns
 from basketflow.llm.storage import stored
 
 GRAM = 32
@@ -236,6 +237,7 @@ def _cut(length: int):
     return run
 
 
+@keeps_private_columns
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """Remove each byte that a ``length``-byte string covers which also starts earlier.
 
