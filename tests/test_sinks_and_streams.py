@@ -53,6 +53,17 @@ def test_review_stream_matches_batch_and_survives_restart(spark, small_dir, tmp_
     assert first.agg(F.sum("reviews")).first()[0] == batch.count()
 
 
+def test_streams_read_tables_that_are_folders_of_files(spark, tmp_path):
+    from basketflow.sources.tables import ANDROID_REVIEWS
+    from basketflow.streaming.reviews import review_count_stream
+    # Made-up reviews: three texts of one user, one of them twice.
+    at = dt.datetime(2024, 5, 1)
+    rows = [(f"r{i}", "user", None, text, score, 0, None, at, None, None, "app") for i, (text, score) in enumerate([("a", 1), ("b", 2), ("c", 3), ("c", 3)])]
+    spark.createDataFrame(rows, ANDROID_REVIEWS).repartition(3).write.parquet(str(tmp_path / "data" / "android_reviews.parquet"))
+    found = review_count_stream(spark, str(tmp_path / "data"), str(tmp_path / "state"))
+    assert list(map(tuple, found.collect())) == [("app", "2024-05", 3, 2.0)]
+
+
 def test_incremental_refresh_rerun_is_stable(spark, small_dir, tmp_path):
     from basketflow.plans.incremental import recommendation_incremental_job
     state = str(tmp_path / "inc")
