@@ -23,6 +23,14 @@ def test_row_positions_match_window_with_a_hot_group(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_row_positions_lose_no_row_of_wide_rows(spark):
+    # The wide rows fill more partitions than the keys alone, whose small partitions are merged.
+    wide = F.array_repeat(F.rand(3), 40).alias("values")
+    df = spark.range(150_000).select("id", (F.col("id") % 3).alias("grp"), F.sha2(F.col("id").cast("string"), 256).alias("h"), wide)
+    got = row_positions(df, ["h", "id"], ["grp"]).groupBy("grp").agg(F.countDistinct("_pos"), F.min("_pos"), F.max("_pos"))
+    assert sorted(map(tuple, got.collect())) == [(g, 50_000, 0, 49_999) for g in range(3)]
+
+
 def test_last_before_matches_window(spark):
     rnd = random.Random(5)
     rows = [(rnd.choice(["s1", "s2", "s3"]), i, rnd.choice([None, None, rnd.randint(1950, 2000)]))
