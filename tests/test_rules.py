@@ -126,3 +126,13 @@ def test_clean_tokens_keep_negations(spark):
     df = spark.createDataFrame([("Không ngon!! 2 ly, a 🙂 not good",)], "t string")
     toks = df.select(text.clean_tokens(F.col("t"), ["không", "not", "a"], ["không"])).first()[0]
     assert toks == ["không", "ngon", "ly", "good"]
+
+
+def test_pairs_of_favourites_are_scored_without_dealing_them_anew(spark):
+    favs = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "c")], "customer_id long, rank int, item string")
+    pairs = spark.createDataFrame([("a", "b", 9, 9.0, 9.0), ("a", "c", 3, 6.0, 6.0), ("b", "d", 5, 9.0, 9.0), ("b", "c", 8, 9.0, 9.0)],
+                                  "item_a string, item_b string, customer_count long, qty_a double, qty_b double")
+    found = recommend.pair_scored_recommend(favs.repartition(4, "customer_id"), pairs)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, "c", 7), (1, 2, "d", 6), (2, 1, "b", 7), (2, 2, "a", 7)]
+    after_join = found._jdf.queryExecution().executedPlan().toString().split("BroadcastHashJoin", 1)[0]
+    assert "hashpartitioning(customer_id#" not in after_join
