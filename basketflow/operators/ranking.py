@@ -64,7 +64,8 @@ def ranking_metrics(served: DataFrame, lines: DataFrame, products: DataFrame, k:
     days = heads.withColumn("order_date", F.explode(F.sequence(
         F.col("served_on"), F.date_add("served_on", window_days - 1))))
     bought = lines.select("customer_id", "order_date", "product_id").distinct()
-    in_window = (days.join(bought, ["customer_id", "order_date"])
+    # Spark takes a list's days for as small as the list and would send all of them to every executor.
+    in_window = (days.hint("merge").join(bought, ["customer_id", "order_date"])
                  .select("customer_id", "served_on", "list_kind", "product_id").distinct())
     n_bought = in_window.groupBy("customer_id", "served_on", "list_kind").agg(
         F.count(F.lit(1)).alias("_bought"))

@@ -4,8 +4,11 @@ import datetime as dt
 import glob
 import os
 
+import re
+
 from pyspark.sql import functions as F
 
+from basketflow.operators.ranking import ranking_metrics
 from basketflow.operators import features, recommend, segmentation
 from basketflow.plans import ranking, reviews
 from basketflow.sources import sinks
@@ -65,3 +68,14 @@ def test_utf16_files_lose_nothing(spark, small_dir, tmp_path):
     reviews_back = reviews.tsv_roundtrip(spark, small_dir, str(tmp_path))
     given = reviews.table(spark, small_dir, "android_reviews").select(*reviews_back.columns).distinct()
     assert rows(reviews_back) == rows(given)
+
+
+def test_days_of_served_lists_are_not_broadcast(spark):
+    served = spark.createDataFrame([(1, "2024-01-01", "user_based", 1, 7)], "customer_id long, served_on string, list_kind string, rank int, product_id long")
+    lines = spark.createDataFrame([(1, "2024-01-28", 7), (1, "2024-01-29", 8)], "customer_id long, order_date string, product_id long")
+    products = spark.createDataFrame([(7,), (8,)], "product_id long")
+    metrics = ranking_metrics(served.withColumn("served_on", F.col("served_on").cast("date")),
+                              lines.withColumn("order_date", F.col("order_date").cast("date")), products)
+    assert [tuple(r) for r in metrics.collect()] == [("user_based", 1, 0.2, 1.0, 1.0, 0.5)]
+    plan = metrics._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[customer_id#\d+L?, order_date#\d+\]", plan)
