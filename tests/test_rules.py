@@ -136,3 +136,15 @@ def test_pairs_of_favourites_are_scored_without_dealing_them_anew(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 1, "c", 7), (1, 2, "d", 6), (2, 1, "b", 7), (2, 2, "a", 7)]
     after_join = found._jdf.queryExecution().executedPlan().toString().split("BroadcastHashJoin", 1)[0]
     assert "hashpartitioning(customer_id#" not in after_join
+
+
+def test_periods_are_told_apart_without_grouping(spark):
+    rows = [(1, "2024-01-01"), (1, "2024-01-01"), (1, "2024-01-15"), (1, None), (None, "2024-01-16"), (2, "2024-01-03"), (2, "2024-01-17")]
+    days = spark.createDataFrame(rows, "customer_id long, order_date string").withColumn("order_date", F.col("order_date").cast("date"))
+    found = forecast.activity_periods(days, [1, 2])
+    expected = {(1, 1, 2), (1, 1, 0), (1, 2, 1), (1, 2, 0), (1, 1, None), (1, 2, None), (None, 1, 0), (None, 2, 0),
+                (2, 1, 2), (2, 1, 0), (2, 2, 1), (2, 2, 0)}
+    got = [tuple(r) for r in found.collect()]
+    assert len(got) == len(expected) and set(got) == expected
+    # A grouping would hold a customer's days once for every period length.
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
