@@ -86,3 +86,28 @@ def test_ratings_without_comment_go(spark):
     found = reviews.read_rating_comments(spark.createDataFrame(given, "USER_NAME string, RATING_COMMENT string, RATING_POINT int"))
     assert found.columns == ["user_name", "review", "rating"]
     assert sorted(map(tuple, found.collect()), key=str) == sorted([given[0], given[1], given[5], given[6]], key=str)
+
+
+def test_reading_more_files_takes_no_more_calls(spark, tmp_path, monkeypatch):
+    """Calls from Python to the JVM are slow, so their number must not follow that of the files."""
+    client = spark.sparkContext._gateway._gateway_client
+    send, calls = client.send_command, []
+
+    def counted(command, *args, **kwargs):
+        if not command.startswith("m\n"):  # releases of old objects come at any time
+            calls.append(command)
+        return send(command, *args, **kwargs)
+
+    def read(n: int) -> int:
+        folder = tmp_path / str(n) / "1"
+        folder.mkdir(parents=True)
+        for i in range(n):
+            (folder / f"{i}.txt").write_text("x" * (i % 2))
+        calls.clear()
+        rows = read_labelled_text(spark, str(folder.parent))
+        made = len(calls)
+        assert rows.count() == n
+        return made
+
+    monkeypatch.setattr(client, "send_command", counted)
+    assert read(2) == read(40)
