@@ -148,3 +148,10 @@ def test_periods_are_told_apart_without_grouping(spark):
     assert len(got) == len(expected) and set(got) == expected
     # A grouping would hold a customer's days once for every period length.
     assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_long_word_lists_are_looked_up_by_hash(spark):
+    docs = spark.createDataFrame([("r1", "stop7 good coffee stop3")], "review_key string, text string")
+    terms = text.with_terms(docs, [f"stop{i}" for i in range(40)], 1, 2)
+    assert terms.first()["_terms"] == ["good", "coffee", "good coffee"]
+    assert "INSET" in terms._jdf.queryExecution().optimizedPlan().toString()
