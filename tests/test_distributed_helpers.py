@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.scan import last_before, row_positions
 from basketflow.operators.cooccurrence import cooccurrence
-from basketflow.operators.neighbours import knn_join, sparse_vectors
+from basketflow.operators.neighbours import block_size_for, knn_join, sparse_vectors
 
 
 def test_row_positions_match_window_with_a_hot_group(spark):
@@ -143,3 +143,13 @@ def test_identity_groups_follow_long_chains(spark):
     nodes = spark.range(300)
     edges = spark.range(299).selectExpr("id + 1 as src", "id as dst")
     assert {r.label for r in connected_components(nodes, edges).collect()} == {0}
+
+
+def test_blocks_grow_with_the_number_of_vectors(spark):
+    def vectors(n, items):
+        return spark.range(n).select("id", F.array(*[(F.col("id") % items).cast("string")]).alias("items"))
+
+    assert block_size_for(vectors(100, 5)) == 2048
+    assert block_size_for(vectors(64_000, 5)) == 4000
+    assert block_size_for(vectors(200_000, 5)) == 8192
+    assert block_size_for(vectors(200_000, 4000)) == 4000  # so many items make wide rows
