@@ -153,3 +153,27 @@ def test_blocks_grow_with_the_number_of_vectors(spark):
     assert block_size_for(vectors(64_000, 5)) == 4000
     assert block_size_for(vectors(200_000, 5)) == 8192
     assert block_size_for(vectors(200_000, 4000)) == 4000  # so many items make wide rows
+
+
+def test_large_tables_are_compared_in_few_blocks(spark):
+    vectors = spark.range(1_000_000).select("id", F.array((F.col("id") % 5).cast("string")).alias("items"))
+    assert block_size_for(vectors) == 40_000
+
+
+def test_a_pair_of_blocks_gives_one_row_per_query(spark):
+    from basketflow.operators import neighbours
+    # Made-up points on a line; number 3 is asked for its neighbours.
+    rows = [(i, ["a"], [float(i)], 0, 0, None, 1) for i in range(1, 8)] + [(3, ["a"], [3.0], 0, 0, None, 0)]
+    sides = spark.createDataFrame(rows, "id long, items array<string>, vals array<double>, _qb int, _rb int, _reach double, _side int")
+    found = sides.groupBy("_qb", "_rb").applyInArrow(neighbours._block_top_k(3, 6, True), neighbours.NEAREST).collect()
+    assert [(r.query_id, [tuple(p) for p in r.near]) for r in found] == [(3, [(1.0, 2), (1.0, 4), (2.0, 1)])]
+
+
+def test_user_based_lists_add_up_the_neighbours_items(spark):
+    from basketflow.operators.recommend import user_based_recommend
+    matrix = spark.createDataFrame([(1, "a", 9.0), (2, "a", 1.0), (2, "c", 2.0), (3, "b", 2.0), (3, "a", 4.0), (4, "d", 50.0)],
+                                   "customer_id long, item string, quantity double")
+    near = spark.createDataFrame([(1, 1, 2), (1, 2, 3), (1, 3, 4)], "customer_id long, rank int, neighbour_id long")
+    favourites = spark.createDataFrame([(1, "a")], "customer_id long, item string")
+    got = user_based_recommend(matrix, near, favourites, n=3, k=2).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 1, "b", 2.0), (1, 2, "c", 2.0)]
