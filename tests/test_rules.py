@@ -155,3 +155,12 @@ def test_long_word_lists_are_looked_up_by_hash(spark):
     terms = text.with_terms(docs, [f"stop{i}" for i in range(40)], 1, 2)
     assert terms.first()["_terms"] == ["good", "coffee", "good coffee"]
     assert "INSET" in terms._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_word_pairs_are_found_by_their_first_word(spark):
+    assert text.heads(["so good", "bad", "not so good"]) == ["not", "not so", "so"]
+    # Made-up texts: a pair, its first word alone, and neither.
+    docs = spark.createDataFrame([(1, "so good tea"), (2, "so bad"), (3, "good tea"), (4, "")], "id long, text string")
+    fixed = text.correct_slang(docs, "text", {"so good": "great"}, "fixed")
+    hits = fixed.withColumn("hits", text.count_hits(F.split("text", " "), ["so good", "tea"]))
+    assert {r.id: (r.fixed, r.hits) for r in hits.collect()} == {1: ("great tea", 2), 2: ("so bad", 0), 3: ("good tea", 1), 4: ("", 0)}
