@@ -5,8 +5,12 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,12 +48,22 @@ def rfm_clusters(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, k: int
     return bands
 
 
-def dense_vectors(values: DataFrame, key: str, dim: str, value: str, vocab: list) -> DataFrame:
+def dense_vectors(values: DataFrame, key: str | list[str], dim: str, value: str, vocab: list) -> DataFrame:
     """One dense array per key over a fixed, bounded vocabulary (absent cells 0)."""
-    pairs = values.select(key, F.col(dim).cast("string").alias("_d"), F.col(value).cast("double").alias("_v"))
-    per = pairs.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("_d", "_v"))).alias("_m"))
-    arr = F.array(*[F.coalesce(F.try_element_at(F.col("_m"), F.lit(str(v))), F.lit(0.0)) for v in vocab])
-    return per.select(key, arr.alias("vec"))
+    names, keys = [str(v) for v in vocab], [key] if isinstance(key, str) else key
+
+    def filled(dims: pa.Array, cells: pa.Array) -> pa.Array:
+        """Arrays of a whole batch at once, so the cost of a key doesn't grow with vocabulary times cells."""
+        at = pc.fill_null(pc.index_in(dims.flatten(), pa.array(names, pa.string())), -1).to_numpy(zero_copy_only=False)
+        row = np.repeat(np.arange(len(dims)), pc.list_value_length(dims).to_numpy(zero_copy_only=False))
+        out = np.zeros((len(dims), len(names)))
+        known = at >= 0
+        out[row[known], at[known]] = pc.fill_null(cells.flatten(), 0.0).to_numpy(zero_copy_only=False)[known]
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(dims) + 1) * len(names), pa.int32()), pa.array(out.ravel()))
+
+    pairs = values.select(*keys, F.struct(F.col(dim).cast("string").alias("d"), F.col(value).cast("double").alias("v")).alias("_cell"))
+    per = pairs.groupBy(*keys).agg(F.collect_list("_cell").alias("_cells"))
+    return per.select(*keys, F.arrow_udf(filled, "array<double>")("_cells.d", "_cells.v").alias("vec"))
 
 
 def category_clusters(spark: SparkSession, data_dir: str, k: int = 8, model_root: str | None = None) -> DataFrame:
@@ -79,17 +93,27 @@ def _share_vectors(baskets: DataFrame, vocab: list[str]) -> DataFrame:
     """Item shares of every customer and cohort; customers without a positive total get zeros."""
     pos = baskets.filter(F.col("quantity") > 0)
     shares = features.item_shares(pos.select("customer_id", "item", "quantity"))
-    vecs = dense_vectors(shares, "customer_id", "item", "share", vocab)
-    return (baskets.select("customer_id", "cohort").distinct().join(vecs, "customer_id", "left")
-            .withColumn("vec", F.coalesce("vec", F.array_repeat(F.lit(0.0), len(vocab)))))
+    cells = baskets.select("customer_id", "cohort").distinct().join(shares, "customer_id", "left")
+    return dense_vectors(cells, ["customer_id", "cohort"], "item", "share", vocab)
+
+
+def _share_features(baskets: DataFrame, vocab: list[str]) -> DataFrame:
+    """Customers and cohorts with their item shares as ``features``, saved for many passes.
+
+    A customer buys few of the catalog's items. The assembler stores such
+    vectors sparse, so saving and comparing them takes a small part of what
+    dense ones would.
+    """
+    dense = _share_vectors(baskets, vocab).withColumn("_dense", modelling.array_to_vector("vec"))
+    sparse = VectorAssembler(inputCols=["_dense"], outputCol="features").transform(dense)
+    return sparse.select("customer_id", "cohort", "features").transform(materialise)
 
 
 def _fit_cohort(vecs: DataFrame, k: int, seed: int = 5) -> DataFrame:
     if k <= 1:
         return vecs.select("customer_id", F.lit(0).alias("cluster"))
-    data = vecs.withColumn("features", modelling.array_to_vector("vec"))
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=1000, tol=1e-6).fit(data)
-    return model.transform(data).select("customer_id", F.col("cluster").cast("int"))
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=1000, tol=1e-6).fit(vecs)
+    return model.transform(vecs).select("customer_id", F.col("cluster").cast("int"))
 
 
 def fit_segments(bask: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -103,7 +127,7 @@ def fit_segments(bask: DataFrame) -> tuple[DataFrame, DataFrame]:
     ks = {r["cohort"]: r["k"] for r in segmentation.choose_k(bask).collect()}
     vocab = sorted(r["item"] for r in bask.select("item").distinct().collect())
     live = bask.join(refunds.select("customer_id"), "customer_id", "left_anti")
-    vecs = _share_vectors(live, vocab).transform(materialise)
+    vecs = _share_features(live, vocab)
 
     def run(cohort):
         return _fit_cohort(vecs.filter(F.col("cohort") == cohort), ks[cohort]).withColumn("cohort", F.lit(cohort))
@@ -180,7 +204,7 @@ def k_sweep(spark: SparkSession, data_dir: str, ks: range = range(2, 25), seed:
     bask = cohort_baskets(spark, data_dir).transform(materialise)
     vocab = sorted(r["item"] for r in bask.select("item").distinct().collect())
     live = bask.join(segmentation.refund_customers(bask).select("customer_id"), "customer_id", "left_anti")
-    vecs = _share_vectors(live, vocab).withColumn("features", modelling.array_to_vector("vec")).transform(materialise)
+    vecs = _share_features(live, vocab)
     sizes = {r["cohort"]: r["n"] for r in vecs.groupBy("cohort").agg(F.count(F.lit(1)).alias("n")).collect()}
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="prediction")
 
@@ -205,7 +229,6 @@ def with_principal_components(df: DataFrame, vec_col: str, out_col: str, k: int)
     dimensions (a parameter, not data size); its eigendecomposition runs on
     the driver and the projection is a literal expression on the executors.
     """
-    import numpy as np
     from pyspark.ml.functions import vector_to_array
     from pyspark.ml.stat import Correlation, Summarizer
 

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from basketflow.operators import modelling, reviews, text
@@ -100,6 +101,15 @@ def test_customers_with_returns_only_keep_a_vector(spark):
     assert got == {1: [0.25, 0.75], 2: [0.0, 0.0]}
 
 
+def test_share_features_hold_only_bought_items(spark):
+    catalog = [f"item {i:03}" for i in range(300)]
+    baskets = spark.createDataFrame([(1, "x", catalog[7], 3.0), (1, "x", catalog[250], 1.0), (2, "x", catalog[0], -2.0)],
+                                    "customer_id long, cohort string, item string, quantity double")
+    got = {r.customer_id: r.features for r in clusters._share_features(baskets, catalog).collect()}
+    assert got == {1: SparseVector(300, {7: 0.75, 250: 0.25}), 2: SparseVector(300, {})}
+    assert all(isinstance(v, SparseVector) for v in got.values())
+
+
 def test_developer_responses_are_flat(spark):
     ios = spark.createDataFrame(
         [("t", "ann", False, "ok", "2024-01-01 00:00:00", 4, (5, "thanks", "2024-01-02"), "shop"),
