@@ -62,7 +62,10 @@ class WordTokens(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-_loaded: dict[str, WordTokens] = {}
+@cache
+def _words(tokenizer_file: str) -> WordTokens:
+    """The one memory of words in this process; cutting and counting share it, since each would hold as much again."""
+    return WordTokens(tokenizer_file)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -71,9 +74,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     The tokenizer must drop white space; see ``WordTokens``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer_file not in _loaded:
-            _loaded[tokenizer_file] = WordTokens(tokenizer_file)
-        tokens = _loaded[tokenizer_file]
+        tokens = _words(tokenizer_file)
         end = end_id.to_bytes(4, "little")
         step = 4 * capacity
         for batch in batches:
@@ -93,13 +94,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, piece int, start long, length long, ids binary")
 
 
-@cache
-def _counter(tokenizer_file: str) -> WordTokens:
-    return WordTokens(tokenizer_file)
-
-
 def _count(texts: pa.Array, tokenizer_file: str) -> pa.Array:
-    tokens = _counter(tokenizer_file)
+    tokens = _words(tokenizer_file)
     return pa.array([len(tokens.encode(text.as_py())) // 4 for text in texts], pa.int64())
 
 

@@ -6,9 +6,10 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from basketflow.llm import chat
+from basketflow.llm import chat, tokens as token_memory
 from basketflow.llm.license_scan import license_summary, scan_licenses
 from basketflow.llm.line_rules import apply_line_rules
 from basketflow.llm.mixing import mix_to_targets, rake, temper_mixture, tempered_targets, topic, words_in
@@ -16,7 +17,7 @@ from basketflow.llm.neighbours import nearest_neighbours
 from basketflow.llm.packing import pack_documents
 from basketflow.llm.quality import fit_boosted_trees, fit_quality, with_quality_score
 from basketflow.llm.sharding import shard_documents
-from basketflow.llm.tokens import token_count
+from basketflow.llm.tokens import token_count, token_pieces
 from tests.llm.rows import made_up_documents, no_documents
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -229,3 +230,21 @@ def test_every_small_source_gets_its_own_share(spark):
     assert targets["source"].count() == 150
     chance = {r["source"]: r["probability"] for r in mix_to_targets(docs, targets, 0.5).collect()}
     assert np.isclose(chance["s1"] / chance["s0"], 4 ** 0.3)
+
+
+def test_counting_and_cutting_share_one_memory_of_words(monkeypatch):
+    class Here:
+        """Runs in this process what a table would run on the executors."""
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, run, schema):
+            return list(run([pa.record_batch({"doc_id": [1], "text": ["two words"]})]))
+
+    made = []
+    whole = token_memory.WordTokens
+    monkeypatch.setattr(token_memory, "WordTokens", lambda file: made.append(file) or whole(file))
+    other_path = os.path.join(os.path.dirname(TOKENIZER), ".", os.path.basename(TOKENIZER))  # not loaded by other tests
+    (cut,) = token_pieces(Here(), other_path, 2048, 0)
+    assert cut["length"].to_pylist() == [n + 1 for n in token_memory._count(pa.array(["two words"]), other_path).to_pylist()]
+    assert made == [other_path]
