@@ -206,11 +206,13 @@ def k_sweep(spark: SparkSession, data_dir: str, ks: range = range(2, 25), seed:
     live = bask.join(segmentation.refund_customers(bask).select("customer_id"), "customer_id", "left_anti")
     vecs = _share_features(live, vocab)
     sizes = {r["cohort"]: r["n"] for r in vecs.groupBy("cohort").agg(F.count(F.lit(1)).alias("n")).collect()}
+    # Every fit reads its cohort many times, so each cohort is saved by itself.
+    cohorts = {c: vecs.filter(F.col("cohort") == c).select("features").transform(materialise) for c in sorted(sizes)}
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="prediction")
 
     def run(task):
         cohort, k = task
-        data = vecs.filter(F.col("cohort") == cohort)
+        data = cohorts[cohort]
         model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=50).fit(data)
         cost = model.summary.trainingCost
         sil = evaluator.evaluate(model.transform(data)) if len(set(model.summary.clusterSizes)) > 0 else None
